@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from fleetlog.plans import part_log as PL
 from fleetlog.plans import part_log_sql as PLS
+from fleetlog.plans import usage_clean as UC
+from fleetlog.plans import usage_clean_sql as UCS
 
 JOBS = {
     "attach_sku_terms": PL.attach_sku_terms,
@@ -16,6 +18,12 @@ JOBS = {
     "warranty_class_summary": PL.warranty_class_summary,
     "normalize_order_odometer": PL.normalize_order_odometer,
     "part_unit_log": PL.part_unit_log,
+    "dedup_by_priority": UC.dedup_by_priority,
+    "exclude_test_plates": UC.exclude_test_plates,
+    "override_customer_type": UC.override_customer_type,
+    "fill_within_vehicle": UC.fill_within_vehicle,
+    "classify_location": UC.classify_location,
+    "split_invalid_rows": UC.split_invalid_rows,
 }
 
 CHECK_SQL = {
@@ -29,4 +37,10 @@ CHECK_SQL = {
     "warranty_class_summary": PLS.WARRANTY_CLASS_SUMMARY_SQL,
     "normalize_order_odometer": PLS.NORMALIZE_ORDER_ODOMETER_SQL,
     "part_unit_log": PLS.PART_UNIT_LOG_SQL,
+    "dedup_by_priority": UCS.DEDUP_BY_PRIORITY_SQL,
+    "exclude_test_plates": UCS.EXCLUDE_TEST_PLATES_SQL,
+    "override_customer_type": UCS.OVERRIDE_CUSTOMER_TYPE_SQL,
+    "fill_within_vehicle": UCS.FILL_WITHIN_VEHICLE_SQL,
+    "classify_location": UCS.CLASSIFY_LOCATION_SQL,
+    "split_invalid_rows": UCS.SPLIT_INVALID_ROWS_SQL,
 }
