@@ -154,30 +154,16 @@ def ordered_scan_nullable(df: DataFrame, keys: list[str], order: list[str], scan
     return scanned.withColumns(nulled).drop("_scan_valid", "_scan_salt", BUCKET)
 
 
-_LOCAL_BITS = 33
-
-
-def global_position(df: DataFrame, order: list[Column | str], out: str = "pos",
-                    partitions: int | None = None) -> DataFrame:
+def global_position(df: DataFrame, order: list[str], bucket: Column, out: str = "pos") -> DataFrame:
     """1-based position of each row in a total order over the whole table.
 
-    Range-partitions and sorts once (parallel), takes each row's index within
-    its sorted partition from ``monotonically_increasing_id`` (partition index
-    in the high bits, row index in the low bits), and adds the row counts of
-    all earlier partitions, a table with one row per partition.
+    ``bucket`` must be an order-preserving coarsening of ``order`` (for example
+    the leading order columns plus the month of a time column). Rows are
+    numbered inside their bucket in parallel, and only one summary row per
+    bucket meets in the single global step, so its size is the number of
+    buckets, not of rows. ``order`` should make the order total over the
+    output columns.
     """
-    cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-    mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_gp_id", mid).withColumns({
-        "_gp_part": F.shiftright(F.col("_gp_id"), _LOCAL_BITS),
-        "_gp_local": F.col("_gp_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-    })
-    counts = tagged.groupBy("_gp_part").agg(F.count(F.lit(1)).alias("_gp_n"))
-    offsets = counts.select("_gp_part", F.coalesce(
-        F.sum("_gp_n").over(Window.orderBy("_gp_part").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("_gp_off"))
-    joined = tagged.join(F.broadcast(offsets), "_gp_part")
-    return joined.withColumn(out, (F.col("_gp_off") + F.col("_gp_local") + 1).cast("bigint")).drop(
-        "_gp_id", "_gp_part", "_gp_local", "_gp_off")
+    d = df.withColumn(BUCKET, bucket)
+    d = ordered_scan(d, [], order, [Scan("row_number", out)])
+    return d.withColumn(out, F.col(out).cast("bigint")).drop(BUCKET)

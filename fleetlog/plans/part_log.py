@@ -44,8 +44,11 @@ def unit_frame(usage: DataFrame, assets: DataFrame, catalog: DataFrame, with_odo
     return U.with_coverage(d)
 
 
-def unit_log_from(usage: DataFrame, assets: DataFrame, catalog: DataFrame) -> DataFrame:
+def unit_log_from(usage: DataFrame, assets: DataFrame, catalog: DataFrame,
+                  with_delivery_date: bool = False) -> DataFrame:
+    """The unit log; ``with_delivery_date`` adds the delivery date the vehicle age was taken from."""
     d = unit_frame(usage, assets, catalog)
+    extra = [F.col("age_delivery_date").alias("delivery_date")] if with_delivery_date else []
     return d.select(
         "order_number", "created_at",
         upper_key("vehicle_plate").alias("vehicle_plate"),
@@ -57,10 +60,15 @@ def unit_log_from(usage: DataFrame, assets: DataFrame, catalog: DataFrame) -> Da
         F.coalesce(F.col("term_landed_price"), F.lit(0).cast(MONEY)).alias("old_price"),
         F.col("order_odometer").alias("odometer"),
         "bulan_ke", "year_cycle", "pergantian_ke_total", "pergantian_ke_yearly",
-        "customer_category", "warranty_coverage",
+        "customer_category", "warranty_coverage", *extra,
     )
 
 
+def unit_log_table(spark: SparkSession, data_dir: str, with_delivery_date: bool = False) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return unit_log_from(t.part_usage, t.fleet_assets, t.part_catalog, with_delivery_date)
+
+
 # ------------------------------------------------------------------ jobs
 
 

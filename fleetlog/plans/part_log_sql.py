@@ -189,7 +189,7 @@ WITH {_ORDER_ODO.strip().replace('ODO_INPUT', 'part_usage')}
 SELECT order_number, sku, created_at, vehicle_plate, order_odometer AS odometer FROM o7
 """
 
-PART_UNIT_LOG_SQL = f"""
+_UNIT_LOG_TEMPLATE = f"""
 WITH {_UNITS.strip()},
 {_ORDER_ODO.strip().replace('ODO_INPUT', 'part_usage')}
 SELECT d.order_number, d.created_at, {upper_key('d.vehicle_plate')} AS vehicle_plate,
@@ -199,8 +199,13 @@ SELECT d.order_number, d.created_at, {upper_key('d.vehicle_plate')} AS vehicle_p
        coalesce(d.t_landed, 0) AS old_price, o.order_odometer AS odometer,
        CAST(d.bulan_ke AS INTEGER) AS bulan_ke, d.year_cycle,
        CAST(d.total_n AS INTEGER) AS pergantian_ke_total, CAST(d.yearly_n AS INTEGER) AS pergantian_ke_yearly,
-       d.category AS customer_category, d.coverage AS warranty_coverage
+       d.category AS customer_category, d.coverage AS warranty_coverage EXTRA_COLUMNS
 FROM decided d
 LEFT JOIN (SELECT order_number, max(order_odometer) AS order_odometer FROM o7 GROUP BY order_number) o
   ON o.order_number IS NOT DISTINCT FROM d.order_number
 """
+
+PART_UNIT_LOG_SQL = _UNIT_LOG_TEMPLATE.replace("EXTRA_COLUMNS", "")
+
+# The unit log plus the delivery date its vehicle age was taken from.
+UNIT_LOG_WITH_DELIVERY_SQL = _UNIT_LOG_TEMPLATE.replace("EXTRA_COLUMNS", ", d.age_delivery_date AS delivery_date")

@@ -68,3 +68,13 @@ sku_terms AS (
         WHERE sku_key IS NOT NULL AND sku_key <> '')
   WHERE rn = 1
 )"""
+
+PLATE_RE = r"^([A-Z])([0-9]{1,4})([A-Z]{0,3})$"
+
+
+def normal_plate(x: str) -> str:
+    """Plate normal form: one letter, 1-4 digits, 0-3 letters joined by spaces, else null."""
+    s = f"substr(upper(regexp_replace({x}, '[^A-Za-z0-9]', '', 'g')), 1, 8)"
+    return (f"(CASE WHEN regexp_matches({s}, '{PLATE_RE}') THEN concat_ws(' ', "
+            f"regexp_extract({s}, '{PLATE_RE}', 1), regexp_extract({s}, '{PLATE_RE}', 2), "
+            f"nullif(regexp_extract({s}, '{PLATE_RE}', 3), '')) END)")

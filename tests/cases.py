@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fleetlog.plans import dashboard as DB
+from fleetlog.plans import dashboard_sql as DBS
 from fleetlog.plans import part_log as PL
 from fleetlog.plans import part_log_sql as PLS
 from fleetlog.plans import usage_clean as UC
@@ -24,6 +26,19 @@ JOBS = {
     "fill_within_vehicle": UC.fill_within_vehicle,
     "classify_location": UC.classify_location,
     "split_invalid_rows": UC.split_invalid_rows,
+    "filter_part_log": DB.filter_part_log,
+    "history_page": DB.history_page,
+    "filter_options": DB.filter_options,
+    "cost_per_km": DB.cost_per_km,
+    "cost_per_km_summary": DB.cost_per_km_summary,
+    "top_vehicles_by_cost": DB.top_vehicles_by_cost,
+    "cohort_timeline": DB.cohort_timeline,
+    "replacement_matrix": DB.replacement_matrix,
+    "tire_life": DB.tire_life,
+    "tire_cohort": DB.tire_cohort,
+    "fleet_summary": DB.fleet_summary,
+    "roadside_summary": DB.roadside_summary,
+    "cost_per_km_summary_approx": DB.cost_per_km_summary_approx,
 }
 
 CHECK_SQL = {
@@ -43,4 +58,16 @@ CHECK_SQL = {
     "fill_within_vehicle": UCS.FILL_WITHIN_VEHICLE_SQL,
     "classify_location": UCS.CLASSIFY_LOCATION_SQL,
     "split_invalid_rows": UCS.SPLIT_INVALID_ROWS_SQL,
+    "filter_part_log": DBS.FILTER_PART_LOG_SQL,
+    "history_page": DBS.HISTORY_PAGE_SQL,
+    "filter_options": DBS.FILTER_OPTIONS_SQL,
+    "cost_per_km": DBS.COST_PER_KM_SQL,
+    "cost_per_km_summary": DBS.COST_PER_KM_SUMMARY_SQL,
+    "top_vehicles_by_cost": DBS.TOP_VEHICLES_BY_COST_SQL,
+    "cohort_timeline": DBS.COHORT_TIMELINE_SQL,
+    "replacement_matrix": DBS.REPLACEMENT_MATRIX_SQL,
+    "tire_life": DBS.TIRE_LIFE_SQL,
+    "tire_cohort": DBS.TIRE_COHORT_SQL,
+    "fleet_summary": DBS.FLEET_SUMMARY_SQL,
+    "roadside_summary": DBS.ROADSIDE_SUMMARY_SQL,
 }
