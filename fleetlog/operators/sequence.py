@@ -135,6 +135,20 @@ def ordered_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[S
     return result.drop(*drop)
 
 
+def salt_invalid_groups(df: DataFrame, keys: list[str], time_col: str, unit: str = "hour") -> DataFrame:
+    """Prepare a two-level scan: flag rows with null key or time and make each its own group.
+
+    Adds ``_scan_valid``, ``_scan_salt`` (0 for valid rows, unique otherwise) and the time bucket.
+    Scan over ``keys + ["_scan_salt"]`` and null the outputs of invalid rows.
+    """
+    valid = F.lit(True)
+    for k in keys + [time_col]:
+        valid = valid & F.col(k).isNotNull()
+    salted = df.withColumn("_scan_valid", valid).withColumn(
+        "_scan_salt", F.when(F.col("_scan_valid"), F.lit(0)).otherwise(F.monotonically_increasing_id() + 1))
+    return add_time_bucket(salted, time_col, unit)
+
+
 def ordered_scan_nullable(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
                           time_col: str, unit: str = "hour") -> DataFrame:
     """:func:`ordered_scan` for tables where key or time may be null.
@@ -143,12 +157,7 @@ def ordered_scan_nullable(df: DataFrame, keys: list[str], order: list[str], scan
     other rows. Each of them is made a group of its own with a unique salt,
     so they are neither gathered into one skewed group nor scanned twice.
     """
-    valid = F.lit(True)
-    for k in keys + [time_col]:
-        valid = valid & F.col(k).isNotNull()
-    salted = df.withColumn("_scan_valid", valid).withColumn(
-        "_scan_salt", F.when(F.col("_scan_valid"), F.lit(0)).otherwise(F.monotonically_increasing_id() + 1))
-    salted = add_time_bucket(salted, time_col, unit)
+    salted = salt_invalid_groups(df, keys, time_col, unit)
     scanned = ordered_scan(salted, keys + ["_scan_salt"], order, scans)
     nulled = {s.out: F.when(F.col("_scan_valid"), F.col(s.out)) for s in scans}
     return scanned.withColumns(nulled).drop("_scan_valid", "_scan_salt", BUCKET)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import whole_days_between
 from ..functions.numbers import MONEY, parse_int_or_zero, parse_rupiah
 from ..functions.text import compact_plate, empty_to_null, is_empty, strip_ws, upper_key
-from .sequence import Scan, ordered_scan_nullable
+from .sequence import BUCKET, Scan, ordered_scan_nullable, salt_invalid_groups
 
 # ---------------------------------------------------------------- catalogue terms
 
@@ -91,12 +91,14 @@ def standardize_part_usage(usage_with_assets: DataFrame) -> DataFrame:
 def explode_quantity(df: DataFrame) -> DataFrame:
     """One row per physical unit: n = max(1, truncated quantity) copies with unit_index 1..n.
 
-    quantity becomes 1 and subtotal_price the line's final_price. Null quantity counts as 1.
+    quantity becomes 1 and subtotal_price the line's final_price; the line's own values stay in
+    line_quantity and line_subtotal_price. Null quantity counts as 1.
     """
     q = F.coalesce(F.col("final_quantity"), F.col("quantity"))
     n = F.greatest(F.lit(1), F.coalesce(F.floor(q).cast("int"), F.lit(1)))
     n = F.when(q < 0, F.lit(1)).otherwise(n)
-    return (df.withColumn("unit_index", F.explode(F.sequence(F.lit(1), n)))
+    return (df.withColumns({"line_quantity": F.col("quantity"), "line_subtotal_price": F.col("subtotal_price")})
+              .withColumn("unit_index", F.explode(F.sequence(F.lit(1), n)))
               .withColumn("quantity", F.lit(1).cast("decimal(10,2)"))
               .withColumn("subtotal_price", F.col("final_price")))
 
@@ -116,8 +118,12 @@ def with_vehicle_age(df: DataFrame, delivery_col: str = "age_delivery_date") ->
 
 # ---------------------------------------------------------------- counters
 
+# After created_at, order_number and unit_index every usage column breaks ties, so
+# only exact repeats are interchangeable.
 COUNTER_TIEBREAK = ("order_number", "unit_index", "vehicle_plate", "sku", "year_cycle", "uploaded_at",
-                    "item_name", "final_price", "quantity", "final_quantity", "subtotal_price", "odometer")
+                    "item_name", "erp_product_id", "item_type", "service_type", "service_location_name",
+                    "price_finalized_by", "warranty", "status", "line_quantity", "final_quantity", "base_price",
+                    "final_price", "line_subtotal_price", "odometer", "bike_type", "customer_type", "delivery_date")
 
 
 def number_replacements(units: DataFrame, time_unit: str = "hour") -> DataFrame:
@@ -195,29 +201,54 @@ def normalize_order_odometer(df: DataFrame, daily_km: int = 100, time_unit: str
 
     The chain is a running sum: final = anchor + daily_km * (S_i - S_anchor), where S
     is the running sum of floored day steps and the anchor the last non-zero row.
+    It is computed in one two-level pass (see ``sequence``): windows inside each
+    (vehicle, hour) bucket, then one summary row per bucket scanned per vehicle.
     """
     by_order = Window.partitionBy("order_number")
-    d = df.withColumn("_odo1", F.coalesce(F.max("odometer").over(by_order), F.lit(0).cast("bigint")))
-    d = d.withColumn("_vk", upper_key("vehicle_plate"))
-    # Rows tied on this order belong to one order and carry equal values, so
-    # any order among them gives the same result.
-    order = ["created_at", "order_number", "sku"]
-    d = ordered_scan_nullable(d, ["_vk"], order, [Scan("lag", "_prev_t", "created_at")], "created_at", time_unit)
-    first_step = F.when(F.col("delivery_date").isNotNull(),
-                        whole_days_between(F.col("delivery_date").cast("timestamp_ntz"), F.col("created_at")))
-    step = F.when(F.col("_prev_t").isNull(), F.coalesce(first_step, F.lit(0).cast("bigint"))).otherwise(
-        whole_days_between("_prev_t", "created_at"))
-    d = d.withColumn("_step", F.when(F.col("_vk").isNotNull(), step))
-    d = d.withColumn("_anchor", F.when(F.col("_odo1") != 0, F.col("_odo1")))
-    d = ordered_scan_nullable(d, ["_vk"], order, [Scan("running_sum", "_S", "_step")], "created_at", time_unit)
-    d = d.withColumn("_anchor_pair", F.when(F.col("_anchor").isNotNull(), F.struct(
-        F.col("_anchor").alias("v"), F.col("_S").alias("s"))))
-    d = ordered_scan_nullable(d, ["_vk"], order, [Scan("last_upto", "_last_anchor", "_anchor_pair")],
-                              "created_at", time_unit)
-    est = F.when(F.col("_last_anchor").isNull(), F.lit(daily_km) * F.col("_S")).otherwise(
-        F.col("_last_anchor.v") + F.lit(daily_km) * (F.col("_S") - F.col("_last_anchor.s")))
-    d = d.withColumn("_odo2", F.when(F.col("_vk").isNull() | (F.col("_odo1") != 0), F.col("_odo1"))
+    d = df.withColumns({"_odo1": F.coalesce(F.max("odometer").over(by_order), F.lit(0).cast("bigint")),
+                        "_vk": upper_key("vehicle_plate")})
+    d = salt_invalid_groups(d, ["_vk"], "created_at", time_unit)
+    keys = ["_vk", "_scan_salt"]
+    part = keys + [BUCKET]
+    # Rows tied on this order belong to one order and carry the same reading, so any
+    # order among them gives the same values; delivery_date settles the first step.
+    order = ["created_at", "order_number", "sku", "delivery_date"]
+    lw = Window.partitionBy(*part).orderBy(*order)
+    upto = lw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("_lstep", F.coalesce(whole_days_between(F.lag("created_at").over(lw), F.col("created_at")),
+                                          F.lit(0).cast("bigint")))
+    d = d.withColumn("_lS", F.sum("_lstep").over(upto))
+    d = d.withColumn("_lanchor", F.last(F.when(F.col("_odo1") != 0, F.struct(
+        F.col("_odo1").alias("v"), F.col("_lS").alias("s"))), ignorenulls=True).over(upto))
+
+    ostruct = F.struct(*[F.col(c) for c in order])
+    b = d.groupBy(*part).agg(
+        F.min("created_at").alias("_b_first_t"), F.max("created_at").alias("_b_last_t"),
+        F.min_by("delivery_date", ostruct).alias("_b_first_delivery"),
+        F.sum("_lstep").alias("_b_internal"),
+        F.max_by("_lanchor", ostruct).alias("_b_anchor"))
+    bw = Window.partitionBy(*keys).orderBy(BUCKET)
+    bw_before = bw.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last = F.lag("_b_last_t").over(bw)
+    first_step = whole_days_between(F.col("_b_first_delivery").cast("timestamp_ntz"), F.col("_b_first_t"))
+    b = b.withColumn("_b_cross", F.when(prev_last.isNull(), F.coalesce(first_step, F.lit(0).cast("bigint")))
+                     .otherwise(whole_days_between(prev_last, F.col("_b_first_t"))))
+    b = b.withColumn("_b_before", F.coalesce(F.sum(F.col("_b_cross") + F.col("_b_internal")).over(bw_before),
+                                             F.lit(0).cast("bigint")))
+    b = b.withColumn("_b_carry", F.last(F.when(F.col("_b_anchor").isNotNull(), F.struct(
+        F.col("_b_anchor.v").alias("v"),
+        (F.col("_b_before") + F.col("_b_cross") + F.col("_b_anchor.s")).alias("s"))), ignorenulls=True)
+        .over(bw_before))
+    b = b.select(*part, "_b_cross", "_b_before", "_b_carry")
+
+    d = d.join(b, on=part, how="left")
+    offset = F.col("_b_before") + F.col("_b_cross")
+    s_i = offset + F.col("_lS")
+    anchor = F.when(F.col("_lanchor").isNotNull(), F.struct(
+        F.col("_lanchor.v").alias("v"), (offset + F.col("_lanchor.s")).alias("s"))).otherwise(F.col("_b_carry"))
+    est = F.when(anchor.isNull(), F.lit(daily_km) * s_i).otherwise(anchor["v"] + F.lit(daily_km) * (s_i - anchor["s"]))
+    d = d.withColumn("_odo2", F.when(~F.col("_scan_valid") | (F.col("_odo1") != 0), F.col("_odo1"))
                      .otherwise(est).cast("bigint"))
     d = d.withColumn("order_odometer", F.max("_odo2").over(by_order))
-    return d.drop("_odo1", "_vk", "_prev_t", "_step", "_anchor", "_S", "_anchor_pair",
-                  "_last_anchor", "_odo2")
+    return d.drop("_odo1", "_vk", "_scan_valid", "_scan_salt", BUCKET, "_lstep", "_lS", "_lanchor",
+                  "_b_cross", "_b_before", "_b_carry", "_odo2")

@@ -53,8 +53,11 @@ units1 AS (
     CASE WHEN {upper_key('vehicle_plate')} IS NULL OR {upper_key('sku')} IS NULL THEN NULL ELSE
       row_number() OVER (PARTITION BY {upper_key('vehicle_plate')}, {upper_key('sku')} ORDER BY created_at,
         order_number NULLS FIRST, unit_index, vehicle_plate NULLS FIRST, sku NULLS FIRST, year_cycle,
-        uploaded_at, item_name NULLS FIRST, final_price NULLS FIRST, quantity NULLS FIRST,
-        final_quantity NULLS FIRST, subtotal_price NULLS FIRST, odometer NULLS FIRST) END AS total_n
+        uploaded_at, item_name NULLS FIRST, erp_product_id NULLS FIRST, item_type NULLS FIRST,
+        service_type NULLS FIRST, service_location_name NULLS FIRST, price_finalized_by NULLS FIRST,
+        warranty NULLS FIRST, status NULLS FIRST, quantity NULLS FIRST, final_quantity NULLS FIRST,
+        base_price NULLS FIRST, final_price NULLS FIRST, subtotal_price NULLS FIRST, odometer NULLS FIRST,
+        bike_type NULLS FIRST, customer_type NULLS FIRST, delivery_date NULLS FIRST) END AS total_n
   FROM units0
 ),
 units AS (
@@ -155,7 +158,8 @@ o1 AS (
 ),
 o2 AS (
   SELECT *, lag(created_at) OVER w AS prev_t, row_number() OVER w AS vrn
-  FROM o1 WINDOW w AS (PARTITION BY vk ORDER BY created_at, order_number NULLS FIRST, sku NULLS FIRST)
+  FROM o1 WINDOW w AS (PARTITION BY vk ORDER BY created_at, order_number NULLS FIRST, sku NULLS FIRST,
+                                                 delivery_date NULLS FIRST)
 ),
 o3 AS (
   SELECT *, CASE WHEN vk IS NULL THEN NULL
@@ -166,15 +170,15 @@ o3 AS (
 ),
 o4 AS (
   SELECT *, sum(step) OVER w AS s_run
-  FROM o3 WINDOW w AS (PARTITION BY vk ORDER BY created_at, order_number NULLS FIRST, sku NULLS FIRST
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  FROM o3 WINDOW w AS (PARTITION BY vk ORDER BY created_at, order_number NULLS FIRST, sku NULLS FIRST,
+                       delivery_date NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
 o5 AS (
   SELECT *,
     last_value(CASE WHEN odo1 <> 0 THEN odo1 END IGNORE NULLS) OVER w AS anchor_v,
     last_value(CASE WHEN odo1 <> 0 THEN s_run END IGNORE NULLS) OVER w AS anchor_s
-  FROM o4 WINDOW w AS (PARTITION BY vk ORDER BY created_at, order_number NULLS FIRST, sku NULLS FIRST
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+  FROM o4 WINDOW w AS (PARTITION BY vk ORDER BY created_at, order_number NULLS FIRST, sku NULLS FIRST,
+                       delivery_date NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 ),
 o6 AS (
   SELECT *, CAST(CASE WHEN vk IS NULL OR odo1 <> 0 THEN odo1
