@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from fleetlog.plans import dashboard as DB
 from fleetlog.plans import dashboard_sql as DBS
+from fleetlog.plans import incremental as INC
+from fleetlog.plans import incremental_sql as INCS
 from fleetlog.plans import part_log as PL
+from fleetlog.plans import tracking as TR
+from fleetlog.plans import tracking_sql as TRS
 from fleetlog.plans import part_log_sql as PLS
 from fleetlog.plans import usage_clean as UC
 from fleetlog.plans import usage_clean_sql as UCS
@@ -39,6 +43,14 @@ JOBS = {
     "fleet_summary": DB.fleet_summary,
     "roadside_summary": DB.roadside_summary,
     "cost_per_km_summary_approx": DB.cost_per_km_summary_approx,
+    "continue_replacement_numbers": INC.continue_replacement_numbers,
+    "high_water_mark_filter": INC.high_water_mark_filter,
+    "fill_from_latest_record": INC.fill_from_latest_record,
+    "find_missing_orders": INC.find_missing_orders,
+    "tracking_state_upsert": TR.tracking_state_upsert,
+    "tracking_stats": TR.tracking_stats,
+    "list_tracked": TR.list_tracked,
+    "manual_input_queue": TR.manual_input_queue,
 }
 
 CHECK_SQL = {
@@ -70,4 +82,12 @@ CHECK_SQL = {
     "tire_cohort": DBS.TIRE_COHORT_SQL,
     "fleet_summary": DBS.FLEET_SUMMARY_SQL,
     "roadside_summary": DBS.ROADSIDE_SUMMARY_SQL,
+    "continue_replacement_numbers": INCS.CONTINUE_REPLACEMENT_NUMBERS_SQL,
+    "high_water_mark_filter": INCS.HIGH_WATER_MARK_FILTER_SQL,
+    "fill_from_latest_record": INCS.FILL_FROM_LATEST_RECORD_SQL,
+    "find_missing_orders": INCS.FIND_MISSING_ORDERS_SQL,
+    "tracking_state_upsert": TRS.TRACKING_STATE_UPSERT_SQL,
+    "tracking_stats": TRS.TRACKING_STATS_SQL,
+    "list_tracked": TRS.LIST_TRACKED_SQL,
+    "manual_input_queue": TRS.MANUAL_INPUT_QUEUE_SQL,
 }
