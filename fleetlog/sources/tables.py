@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS: dict[str, str] = {
     "fleet_assets": (
@@ -80,3 +81,15 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def read_with_position(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table (file or folder) with its declared schema plus its file position.
+
+    ``_file`` and ``_row`` (path and row index within the Parquet file) give
+    "first row wins" rules a stable meaning across re-runs and task retries.
+    Files of a folder are aligned by column name and unreadable files are skipped.
+    """
+    df = (spark.read.schema(SCHEMAS[name]).option("mergeSchema", "true").option("ignoreCorruptFiles", "true")
+          .parquet(path))
+    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))

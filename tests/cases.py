@@ -8,6 +8,8 @@ from fleetlog.plans import incremental as INC
 from fleetlog.plans import incremental_sql as INCS
 from fleetlog.plans import part_log as PL
 from fleetlog.plans import tracking as TR
+from fleetlog.plans import usage_upload as UP
+from fleetlog.plans import usage_upload_sql as UPS
 from fleetlog.plans import tracking_sql as TRS
 from fleetlog.plans import part_log_sql as PLS
 from fleetlog.plans import usage_clean as UC
@@ -51,6 +53,10 @@ JOBS = {
     "tracking_stats": TR.tracking_stats,
     "list_tracked": TR.list_tracked,
     "manual_input_queue": TR.manual_input_queue,
+    "usage_attribute_backfill": UP.usage_attribute_backfill,
+    "missing_value_report": UP.missing_value_report,
+    "part_usage_upload": UP.part_usage_upload,
+    "partner_extract": UP.partner_extract,
 }
 
 CHECK_SQL = {
@@ -90,4 +96,8 @@ CHECK_SQL = {
     "tracking_stats": TRS.TRACKING_STATS_SQL,
     "list_tracked": TRS.LIST_TRACKED_SQL,
     "manual_input_queue": TRS.MANUAL_INPUT_QUEUE_SQL,
+    "usage_attribute_backfill": UPS.USAGE_ATTRIBUTE_BACKFILL_SQL,
+    "missing_value_report": UPS.MISSING_VALUE_REPORT_SQL,
+    "part_usage_upload": UPS.PART_USAGE_UPLOAD_SQL,
+    "partner_extract": UPS.PARTNER_EXTRACT_SQL,
 }

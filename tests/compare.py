@@ -19,6 +19,11 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
         path = os.path.join(data_dir, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    usage = os.path.join(data_dir, "part_usage.parquet")
+    if os.path.exists(usage):
+        con.execute("CREATE VIEW part_usage_positioned AS SELECT * EXCLUDE (file_row_number), "
+                    f"'file:{usage}' AS _file, file_row_number AS _row "
+                    f"FROM read_parquet('{usage}', file_row_number = true)")
     return con
 
 
