@@ -18,9 +18,8 @@ DASH_MON_DATE = r"^(\d{1,2})-([A-Za-z]{3})-(\d{4})$"
 SPACE_MON_DATE = r"^(\d{1,2}) ([A-Za-z]{3}) (\d{4})$"
 
 
-def _group(s: Column, pattern: str, i: int) -> Column:
-    g = F.regexp_extract(s, pattern, i)
-    return F.when(g != "", g.cast("int"))
+def _part(parts: Column, i: int) -> Column:
+    return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
 
 def _month_number(abbrev: Column) -> Column:
@@ -42,35 +41,32 @@ def _stamp(y: Column, m: Column, d: Column, hh: Column | None = None, mm: Column
 def parse_asset_date(c: str | Column) -> Column:
     """Delivery dates of the asset list: ISO, else day-first d/M/yyyy, else dd-Mon-yyyy."""
     s = strip_ws(c)
-    iso = _stamp(_group(s, ISO_DATE, 1), _group(s, ISO_DATE, 2), _group(s, ISO_DATE, 3))
-    slash = _stamp(_group(s, SLASH_DATE, 3), _group(s, SLASH_DATE, 2), _group(s, SLASH_DATE, 1))
-    mon = _stamp(_group(s, DASH_MON_DATE, 3), _month_number(F.regexp_extract(s, DASH_MON_DATE, 2)),
-                 _group(s, DASH_MON_DATE, 1))
+    iso = F.split(s, "-")
+    slash = F.split(s, "/")
     return F.to_date(F.coalesce(
-        F.when(s.rlike(ISO_DATE), iso),
-        F.when(s.rlike(SLASH_DATE), slash),
-        F.when(s.rlike(DASH_MON_DATE), mon),
+        F.when(s.rlike(ISO_DATE), _stamp(_part(iso, 1), _part(iso, 2), _part(iso, 3))),
+        F.when(s.rlike(SLASH_DATE), _stamp(_part(slash, 3), _part(slash, 2), _part(slash, 1))),
+        F.when(s.rlike(DASH_MON_DATE), _stamp(_part(iso, 3), _month_number(F.try_element_at(iso, F.lit(2))),
+                                              _part(iso, 1))),
     ))
 
 
-def iso_stamp(c: str | Column) -> Column:
-    """``yyyy-MM-dd`` with optional `` HH:mm:ss``; null when not of that shape or invalid."""
-    s = strip_ws(c)
-    ts = _stamp(_group(s, ISO_STAMP, 1), _group(s, ISO_STAMP, 2), _group(s, ISO_STAMP, 3),
-                _group(s, ISO_STAMP, 4), _group(s, ISO_STAMP, 5), _group(s, ISO_STAMP, 6))
-    return F.when(s.rlike(ISO_STAMP), ts)
+def iso_stamp(s: Column) -> Column:
+    """Trimmed ``yyyy-MM-dd`` with optional `` HH:mm:ss``; null when not of that shape or invalid."""
+    p = F.split(s, "[- :]")
+    return F.when(s.rlike(ISO_STAMP), _stamp(_part(p, 1), _part(p, 2), _part(p, 3), _part(p, 4), _part(p, 5),
+                                            _part(p, 6)))
 
 
-def is_slash_stamp(c: str | Column) -> Column:
-    return strip_ws(c).rlike(SLASH_STAMP)
+def is_slash_stamp(s: Column) -> Column:
+    return s.rlike(SLASH_STAMP)
 
 
-def slash_stamp(c: str | Column, day_first: bool | Column = True) -> Column:
-    """``d/M/yyyy`` with optional ``H:mm`` or ``H:mm:ss``, read day-first or month-first."""
-    s = strip_ws(c)
-    a, b = _group(s, SLASH_STAMP, 1), _group(s, SLASH_STAMP, 2)
-    y = _group(s, SLASH_STAMP, 3)
-    hh, mm, ss = _group(s, SLASH_STAMP, 4), _group(s, SLASH_STAMP, 5), _group(s, SLASH_STAMP, 6)
+def slash_stamp(s: Column, day_first: bool | Column = True) -> Column:
+    """Trimmed ``d/M/yyyy`` with optional ``H:mm`` or ``H:mm:ss``, read day-first or month-first."""
+    p = F.split(s, "[/ :]")
+    a, b, y = _part(p, 1), _part(p, 2), _part(p, 3)
+    hh, mm, ss = _part(p, 4), _part(p, 5), _part(p, 6)
     if isinstance(day_first, bool):
         day, month = (a, b) if day_first else (b, a)
     else:
@@ -79,12 +75,11 @@ def slash_stamp(c: str | Column, day_first: bool | Column = True) -> Column:
     return F.when(s.rlike(SLASH_STAMP), _stamp(y, month, day, hh, mm, ss))
 
 
-def month_name_stamp(c: str | Column) -> Column:
-    """``dd Mon yyyy`` (English abbreviation, any case) at 00:00."""
-    s = strip_ws(c)
-    ts = _stamp(_group(s, SPACE_MON_DATE, 3), _month_number(F.regexp_extract(s, SPACE_MON_DATE, 2)),
-                _group(s, SPACE_MON_DATE, 1))
-    return F.when(s.rlike(SPACE_MON_DATE), ts)
+def month_name_stamp(s: Column) -> Column:
+    """Trimmed ``dd Mon yyyy`` (English abbreviation, any case) at 00:00."""
+    p = F.split(s, " ")
+    return F.when(s.rlike(SPACE_MON_DATE), _stamp(_part(p, 3), _month_number(F.try_element_at(p, F.lit(2))),
+                                                 _part(p, 1)))
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from fleetlog.plans import complaints as CO
 from fleetlog.plans import dashboard as DB
 from fleetlog.plans import dashboard_sql as DBS
 from fleetlog.plans import incremental as INC
@@ -10,6 +11,8 @@ from fleetlog.plans import part_log as PL
 from fleetlog.plans import tracking as TR
 from fleetlog.plans import usage_upload as UP
 from fleetlog.plans import usage_upload_sql as UPS
+from fleetlog.plans import work_orders as WO
+from fleetlog.plans import work_orders_sql as WOS
 from fleetlog.plans import tracking_sql as TRS
 from fleetlog.plans import part_log_sql as PLS
 from fleetlog.plans import usage_clean as UC
@@ -57,6 +60,38 @@ JOBS = {
     "missing_value_report": UP.missing_value_report,
     "part_usage_upload": UP.part_usage_upload,
     "partner_extract": UP.partner_extract,
+    "conform_service_forms": WO.conform_service_forms,
+    "filter_completed_requests": WO.filter_completed_requests,
+    "parse_mixed_dates": WO.parse_mixed_dates,
+    "processing_window": WO.processing_window,
+    "parse_odometers": WO.parse_odometers,
+    "normalize_prices": WO.normalize_prices,
+    "combine_part_columns": WO.combine_part_columns,
+    "explode_items": WO.explode_items,
+    "normalize_plates": WO.normalize_plates,
+    "map_service_types": WO.map_service_types,
+    "normalize_labels": WO.normalize_labels,
+    "classify_driver_category": WO.classify_driver_category,
+    "format_iso_timestamps": WO.format_iso_timestamps,
+    "derive_customer_flags": WO.derive_customer_flags,
+    "enrich_by_plate": WO.enrich_by_plate,
+    "estimate_zero_odometer": WO.estimate_zero_odometer,
+    "flag_odometer_anomalies": WO.flag_odometer_anomalies,
+    "flag_iqr_outliers": WO.flag_iqr_outliers,
+    "shift_to_work_hours": WO.shift_to_work_hours,
+    "fill_timeline": WO.fill_timeline,
+    "fuzzy_repair_plates": WO.fuzzy_repair_plates,
+    "recover_from_history": WO.recover_from_history,
+    "quarantine_visits": WO.quarantine_visits,
+    "fill_customer_names": WO.fill_customer_names,
+    "repair_odometer": WO.repair_odometer,
+    "resolve_mechanics": WO.resolve_mechanics,
+    "resolve_locations": WO.resolve_locations,
+    "location_status_breakdown": WO.location_status_breakdown,
+    "assign_order_ids": WO.assign_order_ids,
+    "technical_log": WO.technical_log,
+    "complaint_dictionary": CO.complaint_dictionary,
+    "split_complaints": CO.split_complaints,
 }
 
 CHECK_SQL = {
@@ -100,4 +135,24 @@ CHECK_SQL = {
     "missing_value_report": UPS.MISSING_VALUE_REPORT_SQL,
     "part_usage_upload": UPS.PART_USAGE_UPLOAD_SQL,
     "partner_extract": UPS.PARTNER_EXTRACT_SQL,
+    "conform_service_forms": WOS.CONFORM_SERVICE_FORMS_SQL,
+    "filter_completed_requests": WOS.FILTER_COMPLETED_REQUESTS_SQL,
+    "parse_mixed_dates": WOS.PARSE_MIXED_DATES_SQL,
+    "processing_window": WOS.PROCESSING_WINDOW_SQL,
+    "parse_odometers": WOS.PARSE_ODOMETERS_SQL,
+    "normalize_prices": WOS.NORMALIZE_PRICES_SQL,
+    "combine_part_columns": WOS.COMBINE_PART_COLUMNS_SQL,
+    "explode_items": WOS.EXPLODE_ITEMS_SQL,
+    "normalize_plates": WOS.NORMALIZE_PLATES_SQL,
+    "map_service_types": WOS.MAP_SERVICE_TYPES_SQL,
+    "normalize_labels": WOS.NORMALIZE_LABELS_SQL,
+    "classify_driver_category": WOS.CLASSIFY_DRIVER_CATEGORY_SQL,
+    "format_iso_timestamps": WOS.FORMAT_ISO_TIMESTAMPS_SQL,
+    "derive_customer_flags": WOS.DERIVE_CUSTOMER_FLAGS_SQL,
+    "enrich_by_plate": WOS.ENRICH_BY_PLATE_SQL,
+    "estimate_zero_odometer": WOS.ESTIMATE_ZERO_ODOMETER_SQL,
+    "flag_odometer_anomalies": WOS.FLAG_ODOMETER_ANOMALIES_SQL,
+    "flag_iqr_outliers": WOS.FLAG_IQR_OUTLIERS_SQL,
+    "complaint_dictionary": WOS.COMPLAINT_DICTIONARY_SQL,
+    "split_complaints": WOS.SPLIT_COMPLAINTS_SQL,
 }
