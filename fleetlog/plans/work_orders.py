@@ -25,6 +25,7 @@ from ..operators.odometer import estimate_zero_readings, flag_anomalies, flag_iq
 from ..operators.rules import collect_rules, first_match, valid_pattern
 from ..operators.sequence import Scan, ordered_scan_nullable
 from ..operators.similarity import best_similar
+from ..session import cut_lineage
 from ..sources.tables import Tables
 
 FALLBACK_MECHANIC_ID = "MEC-0000"
@@ -39,30 +40,40 @@ LATE_SENTINEL = "9999-12-31 23:59:59"
 class Visits:
     """Intermediate frames of the work-order job for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, completed_only: bool = False):
+        """``completed_only`` drops unfinished request-form rows before anything else (as a run does)."""
         self.spark = spark
         self.t = Tables(spark, data_dir)
+        self.completed_only = completed_only
+        self._memo: dict = {}
 
     # -------------------------------------------------------------- base rows
 
     @cached_property
     def forms(self) -> DataFrame:
-        return self.t.service_forms
+        f = self.t.service_forms
+        return FM.completed_request_filter(f) if self.completed_only else f
+
+    @cached_property
+    def ingested(self) -> DataFrame:
+        """Form rows with parsed times and normal plate, materialised once (a checkpoint)."""
+        d = FM.with_parsed_times(self.forms)
+        d = d.withColumn("plate", normalize_plate(F.coalesce(F.col("plate_text"), F.col("plate_alt_text"))))
+        return cut_lineage(d)
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return FM.conform_forms(self.forms)
+        return FM.conform_forms(self.ingested)
 
     @cached_property
     def times(self) -> DataFrame:
         """source_row, form_code, created_at, completed_at."""
-        return FM.with_parsed_times(self.forms).select("source_row", "form_code", "created_at", "completed_at")
+        return self.ingested.select("source_row", "form_code", "created_at", "completed_at")
 
     @cached_property
     def plates(self) -> DataFrame:
         """source_row, plate (normal form of plate_text, else plate_alt_text)."""
-        raw = F.coalesce(F.col("plate_text"), F.col("plate_alt_text"))
-        return self.forms.select("source_row", normalize_plate(raw).alias("plate"))
+        return self.ingested.select("source_row", "plate")
 
     @cached_property
     def assets_norm(self) -> DataFrame:
@@ -96,7 +107,7 @@ class Visits:
     def categories(self) -> DataFrame:
         """source_row, driver (trimmed name or null), driver_category (classified)."""
         name = strip_ws("driver_name")
-        return self.forms.select("source_row", F.when(name != "", name).alias("driver"),
+        return self.ingested.select("source_row", F.when(name != "", name).alias("driver"),
                                  driver_category("driver_category_text").alias("driver_category"))
 
     @cached_property
@@ -131,7 +142,7 @@ class Visits:
                                                F.col("model").alias("f_model"), F.col("channel_text").alias("f_channel"))
         e = e.join(fuzzy_assets, "repaired_plate", "left")
         use_rec = unresolved & F.col("recovered_plate").isNotNull()
-        return e.select(
+        return cut_lineage(e.select(
             "source_row", "plate", "resolved",
             F.when(F.col("matched"), F.col("plate")).when(F.col("repaired_plate").isNotNull(), F.col("repaired_plate"))
              .when(use_rec, F.col("recovered_plate")).alias("final_plate"),
@@ -151,7 +162,7 @@ class Visits:
             F.when(unresolved, F.col("recovered_vin")).alias("recovered_vin"),
             F.when(unresolved, F.coalesce(F.col("driver_category"), F.col("fav_cat")))
              .otherwise(F.col("driver_category")).alias("category_after_recovery"),
-        )
+        ))
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -168,7 +179,7 @@ class Visits:
     @cached_property
     def readings(self) -> DataFrame:
         """source_row, plate, vin, created_at, odometer_raw, odometer_stage1."""
-        d = (self.forms.select("source_row", parse_odometer("odometer_text").alias("odometer_raw"))
+        d = (self.ingested.select("source_row", parse_odometer("odometer_text").alias("odometer_raw"))
              .join(self.enriched.select("source_row", "plate", "vin"), "source_row")
              .join(self.times.select("source_row", "created_at"), "source_row"))
         return estimate_zero_readings(d, "plate", "created_at", "odometer_raw", "odometer_stage1")
@@ -193,7 +204,8 @@ class Visits:
         d = d.withColumns({"r": F.col("odometer_stage1"),
                            "age": F.datediff(F.to_date("created_at"), F.col("delivery_date"))})
         rep = repair_sequence(d)
-        return rep.join(d.select("source_row", F.col("delivery_date").alias("delivery_date_internal")), "source_row")
+        return cut_lineage(rep.join(d.select("source_row", F.col("delivery_date").alias("delivery_date_internal")),
+                                    "source_row"))
 
     # -------------------------------------------------------------- people and places
 
@@ -202,6 +214,12 @@ class Visits:
         return self.conformed.select("source_row", service_class("service_type").alias("service_class"))
 
     def mechanics(self, fallback_id: str = FALLBACK_MECHANIC_ID) -> DataFrame:
+        key = ("mechanics", fallback_id)
+        if key not in self._memo:
+            self._memo[key] = self._mechanics(fallback_id)
+        return self._memo[key]
+
+    def _mechanics(self, fallback_id: str) -> DataFrame:
         rules = collect_rules(self.t.mechanic_rules, ["rule_order"])
         valid = [(r["name_pattern"], F.struct(F.lit(r["mechanic_name"]).alias("n"), F.lit(r["mechanic_id"]).alias("i")))
                  for r in rules if valid_pattern(self.spark, r["name_pattern"])]
@@ -218,6 +236,11 @@ class Visits:
 
     def locations(self) -> DataFrame:
         """source_row, site_name, site_id, location_is_null, status."""
+        if "locations" not in self._memo:
+            self._memo["locations"] = self._locations()
+        return self._memo["locations"]
+
+    def _locations(self) -> DataFrame:
         sites = collect_rules(self.t.workshop_sites, ["site_id"])
         exact = F.create_map(*[x for s in sites for x in (F.lit(s["site_name"].lower()),
                                                            F.struct(F.lit(s["site_name"]).alias("n"),
@@ -240,7 +263,7 @@ class Visits:
 
     def customer_names(self, defaults: Sequence[tuple[str, str]] = DEFAULT_DRIVER_NAMES,
                        fallback: str = FALLBACK_DRIVER_NAME) -> DataFrame:
-        d = (self.forms.select("source_row", "driver_name")
+        d = (self.ingested.select("source_row", "driver_name")
              .join(self.enriched.select("source_row", "plate", "customer_type"), "source_row")
              .join(self.times.select("source_row", "created_at"), "source_row"))
         d = d.withColumns({
@@ -541,3 +564,76 @@ def technical_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odometer and location diagnostics of every kept visit, keyed by work-order id."""
     v = Visits(spark, data_dir)
     return technical_log_frame(v, v.order_ids())
+
+
+# ================================================================== business orders
+
+ORDER_COLUMNS = [
+    "order_id", "source_row", "data_source", "created_at", "completed_at", "vehicle_license_plate", "vehicle_vin",
+    "vehicle_engine", "color", "bike_type", "customer_type", "customer_name", "driver_category", "service_type",
+    "service_type_code", "completed_by", "operator_id", "service_location_name", "service_location_id", "odometer",
+    "total_price", "part_list", "convert_customer_type", "partner_name", "order_status",
+]
+
+
+def business_orders(v: Visits, order_ids: DataFrame | None = None, time_unit: str = "hour") -> DataFrame:
+    """One clean work order per kept visit (the business table of a run)."""
+    kept = v.quarantine.filter(F.col("reject_reason").isNull()).select("source_row")
+    ids = order_ids if order_ids is not None else v.order_ids()
+    ident = v.identity.select("source_row", "final_plate", "final_vin", "final_engine", "final_color", "final_model",
+                              "final_channel", "category_after_recovery")
+    shifted, _ = FM.shift_to_work_hours(F.col("created_at"), F.col("source_row"), FM.EARLY)
+    times = v.times.select("source_row", "form_code", "created_at", "completed_at",
+                           shifted.alias("shifted_created_at"))
+    odo = technical_log_frame(v, ids).select("order_id", F.col("odometer_clean").alias("odometer"))
+    mech = v.mechanics()
+    loc = v.locations().select("source_row", F.col("site_name").alias("service_location_name"),
+                               F.col("site_id").alias("service_location_id"))
+    svc = v.service_classes
+    extra = v.ingested.select("source_row", normalize_price("price_text").alias("total_price"),
+                           FM.combined_part_list(F.col("part_cells")).alias("part_list"))
+    names = v.customer_names()
+    d = (kept.join(ids, "source_row").join(ident, "source_row").join(times, "source_row").join(odo, "order_id")
+         .join(mech, "source_row").join(loc, "source_row").join(svc, "source_row").join(extra, "source_row")
+         .join(names, "source_row"))
+    # Driver category: classified, recovered, then filled within the plate in time order.
+    d = d.withColumn("_cat", F.col("category_after_recovery"))
+    d = ordered_scan_nullable(d, ["final_plate"], ["created_at", "source_row"],
+                              [Scan("last_upto", "_cat_prev", "_cat"), Scan("first_from", "_cat_next", "_cat")],
+                              "created_at", time_unit)
+    flags = channel_flags(F.col("final_channel"))
+    return d.select(
+        "order_id", "source_row", F.col("form_code").alias("data_source"),
+        F.col("shifted_created_at").alias("created_at"), "completed_at",
+        F.col("final_plate").alias("vehicle_license_plate"), F.col("final_vin").alias("vehicle_vin"),
+        F.col("final_engine").alias("vehicle_engine"), F.col("final_color").alias("color"),
+        F.col("final_model").alias("bike_type"), F.col("final_channel").alias("customer_type"), "customer_name",
+        F.coalesce("_cat", "_cat_prev", "_cat_next").alias("driver_category"),
+        F.col("service_class").alias("service_type"), snake_code("service_class").alias("service_type_code"),
+        F.col("mechanic_name").alias("completed_by"), F.col("mechanic_id").alias("operator_id"),
+        "service_location_name", "service_location_id", "odometer", "total_price", "part_list",
+        flags["convert_customer_type"].alias("convert_customer_type"), flags["partner_name"].alias("partner_name"),
+        F.lit("COMPLETED").alias("order_status"))
+
+
+def work_orders_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business work orders of a full run over all forms (unfinished requests dropped first)."""
+    return business_orders(Visits(spark, data_dir, completed_only=True))
+
+
+def work_orders_incremental_run(spark: SparkSession, data_dir: str, as_of: str | dt.datetime | None = None,
+                                lookback_days: int = 2, start: str | dt.date | None = None,
+                                end: str | dt.date | None = None, stored_orders: DataFrame | None = None
+                                ) -> DataFrame:
+    """Orders of the processing window, cleaned on full history, that are not stored yet.
+
+    ``stored_orders`` (order_id, source_row) are skipped by source_row, and new ids
+    never repeat a stored id.
+    """
+    v = Visits(spark, data_dir, completed_only=True)
+    window = processing_window(spark, data_dir, as_of, lookback_days, start, end).select("source_row")
+    ids = v.order_ids(stored_ids=stored_orders.select("order_id") if stored_orders is not None else None)
+    orders = business_orders(v, ids).join(window, "source_row", "left_semi")
+    if stored_orders is not None:
+        orders = orders.join(stored_orders.select("source_row"), "source_row", "left_anti")
+    return orders.select(*ORDER_COLUMNS)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -45,19 +47,38 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder to use: ``spark.checkpoint.dir`` when set.
+
+    Only a local-mode session without one gets a fresh folder of its own under
+    the machine's temporary directory (there the machine is the whole cluster).
+    A cluster session without a shared folder gets none.
+    """
+    root = checkpoint_root(spark)
+    if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root
+    if spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="fleetlog-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        return root
+    return None
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan.
+    """Materialise ``df`` in the checkpoint folder and return it with a short plan.
 
     Uses reliable checkpoints only, so a lost executor does not lose the data.
-    Without a configured checkpoint folder the plan is returned unchanged.
+    Without a checkpoint folder the plan is returned unchanged.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if not root:
+    if ensure_checkpoint_dir(df.sparkSession) is None:
         return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    # Persist first so writing the checkpoint does not compute the plan a second time.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
