@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.forms import split_complaint_phrases
+from ..operators.part_matching import complaint_matcher
+from ..operators.rules import collect_rules
 from ..sources.tables import Tables
 
 
@@ -47,3 +49,16 @@ def split_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean lower-case complaint phrases of every form row."""
     f = Tables(spark, data_dir).service_forms
     return f.select("source_row", split_complaint_phrases(F.col("complaint_text")).alias("phrases"))
+
+
+def normalize_complaints(spark: SparkSession, data_dir: str, threshold: float = 85.0,
+                         strict: bool = False) -> DataFrame:
+    """Each visit's complaint phrases mapped to standard problem names, with match details."""
+    t = Tables(spark, data_dir)
+    groups = collect_rules(dictionary_groups(t.complaint_terms), ["label", "section"])
+    entries = [(g["label"], g["section"], g["problem_name"], list(g["phrases"])) for g in groups]
+    matcher = complaint_matcher(entries, threshold, strict)
+    f = t.service_forms.select("source_row", split_complaint_phrases(F.col("complaint_text")).alias("phrases"))
+    m = f.withColumn("_m", matcher(F.col("phrases")))
+    return m.select("source_row", "phrases", F.col("_m.problems").alias("customer_problems_clean"),
+                    F.col("_m.details").alias("customer_problems_details"))

@@ -637,3 +637,30 @@ def work_orders_incremental_run(spark: SparkSession, data_dir: str, as_of: str |
     if stored_orders is not None:
         orders = orders.join(stored_orders.select("source_row"), "source_row", "left_anti")
     return orders.select(*ORDER_COLUMNS)
+
+
+def json_metadata(orders: DataFrame, delivery: DataFrame, complaints: DataFrame) -> DataFrame:
+    """Asset, telemetry and customer metadata and the cleaned complaint list as JSON text (nulls kept)."""
+    opts = {"ignoreNullFields": "false"}
+    d = orders.join(delivery, orders["vehicle_vin"] == delivery["vin"], "left").join(complaints, "source_row", "left")
+    phrases = F.coalesce(F.col("phrases"), F.array().cast("array<string>"))
+    return d.select(
+        "order_id", "source_row",
+        F.to_json(F.struct(F.col("vehicle_vin").alias("vin"), F.col("vehicle_engine").alias("engine"), "color",
+                           F.col("bike_type").alias("model"),
+                           F.date_format("delivery_date", "yyyy-MM-dd").alias("delivery_date")), opts)
+         .alias("asset_metadata"),
+        F.to_json(F.struct(F.array().cast("array<string>").alias("batteries"), "odometer"), opts)
+         .alias("asset_telemetry"),
+        F.to_json(F.struct(F.col("customer_name").alias("name"), F.col("customer_type").alias("type"),
+                           F.col("driver_category").alias("category"), "partner_name"), opts)
+         .alias("customer_metadata"),
+        F.to_json(phrases).alias("customer_problems_parsed"))
+
+
+def build_json_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON metadata text of every work order of a full run."""
+    from .complaints import split_complaints
+
+    v = Visits(spark, data_dir, completed_only=True)
+    return json_metadata(business_orders(v), v.vin_delivery, split_complaints(spark, data_dir))
