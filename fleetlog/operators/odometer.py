@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import sys
 
+from collections import deque
 from collections.abc import Iterator, Sequence
+from itertools import chain, groupby, islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -147,3 +149,116 @@ def repair_sequence(df: DataFrame, assumed: float = 150.0, min_rate: float = 10.
     d = df.select("source_row", "vin", "created_at", "r", "is_anomaly", "age", "delta_days")
     d = d.repartition(n, "vin").sortWithinPartitions("vin", "created_at", "source_row")
     return d.mapInPandas(lambda it: _repair_rows(it, assumed, min_rate, max_rate), REPAIR_SCHEMA)
+
+
+# ------------------------------------------------------------------ three-pass strict repair
+
+STRICT_SCHEMA = "source_row bigint, vin string, odometer_strict bigint"
+
+
+def _strict_vehicle(rows, assumed: float, min_rate: float, max_rate: float, rise_cap: float):
+    """Three passes over one vehicle's rows (source_row, t, r, needs_impute, age, d, factor), streamed.
+
+    Pass 1: cold start with a look-ahead of three rows and a benchmark trust test;
+    pass 2: null or non-increasing values continue from the previous one; pass 3:
+    rises above ``rise_cap`` km/day are capped at ``max_rate``. Apart from the
+    first row's look-ahead every pass only looks backwards, so the passes run
+    fused with bounded state: four buffered rows and the last three values.
+    """
+    def step(d, factor):
+        return min(max(assumed * d * factor, min_rate * d), max_rate * d)
+
+    head = list(islice(rows, 4))
+    recent: deque = deque(maxlen=3)
+    prev2 = prev3 = None
+    first_raw = None
+    for i, (sr, t, r, impute, age, d, factor) in enumerate(chain(head, rows)):
+        d = d if (d is not None and d > 0) else 1.0
+        if i == 0:
+            nxt = [(x[1], x[2]) for x in head[1:4] if x[2] is not None and x[2] > 0]
+            if r is not None and r > 0:
+                v1 = r
+                if len(nxt) >= 2:
+                    vals = sorted(x[1] for x in nxt)
+                    k = len(vals)
+                    med = vals[k // 2] if k % 2 else (vals[k // 2 - 1] + vals[k // 2]) / 2
+                    if r > 1.5 * med:
+                        t1, r1 = nxt[0]
+                        gap = max((t1 - t).total_seconds() / 86400.0, 1.0)
+                        v1 = max(0, round(r1 - step(gap, factor)))
+            elif age is not None and age > 0:
+                v1 = round(assumed * age * factor)
+            else:
+                v1 = r
+        else:
+            prev = recent[-1][1]
+            if prev is None:
+                v1 = r
+            else:
+                if age is not None and age > 0:
+                    bench = assumed * age
+                elif first_raw is not None:
+                    bench = first_raw[1] + assumed * (t - first_raw[0]).total_seconds() / 86400.0
+                elif len(recent) == 3 and all(x[1] is not None for x in recent):
+                    span = max((recent[-1][0] - recent[0][0]).total_seconds() / 86400.0, 1.0)
+                    bench = prev + (recent[-1][1] - recent[0][1]) / span * d
+                else:
+                    bench = None
+                trusted = (r is not None and bench is not None and abs(r - bench) < abs(prev - bench)
+                           and r > bench / 2)
+                fast = r is not None and (r - prev) / d > max_rate
+                if trusted and (r < prev or fast):
+                    v1 = r
+                elif impute:
+                    v1 = round(prev + step(d, factor))
+                else:
+                    v1 = r
+        if first_raw is None and r is not None and r > 0:
+            first_raw = (t, r)
+        recent.append((t, v1))
+        v2 = v1
+        if i > 0 and prev2 is not None and (v1 is None or v1 <= prev2):
+            v2 = round(prev2 + step(d, factor))
+        v3 = v2
+        if i > 0 and prev3 is not None and v2 is not None and (v2 - prev3) > rise_cap * d:
+            v3 = round(prev3 + max_rate * d)
+        prev2, prev3 = v2, v3
+        yield sr, v3
+
+
+def _strict_rows(batches, assumed, min_rate, max_rate, rise_cap, chunk: int = 10_000):
+    """Stream sorted rows vehicle by vehicle, emitting results in chunks; nothing is held per vehicle."""
+    def rows():
+        for pdf in batches:
+            for vin, sr, t, r, imp, age, d, fac in zip(pdf["vin"], pdf["source_row"], pdf["created_at"], pdf["r"],
+                                                       pdf["needs_impute"], pdf["age"], pdf["delta_days"],
+                                                       pdf["factor"]):
+                yield vin, (sr, t.to_pydatetime() if hasattr(t, "to_pydatetime") else t,
+                            None if pd.isna(r) else int(r), bool(imp), None if pd.isna(age) else int(age),
+                            None if pd.isna(d) else float(d), float(fac))
+
+    out_sr, out_vin, out_v = [], [], []
+    for vin, group in groupby(rows(), key=lambda x: x[0]):
+        for sr, v in _strict_vehicle((x[1] for x in group), assumed, min_rate, max_rate, rise_cap):
+            out_sr.append(sr)
+            out_vin.append(vin)
+            out_v.append(v)
+            if len(out_sr) >= chunk:
+                yield pd.DataFrame({"source_row": out_sr, "vin": out_vin,
+                                    "odometer_strict": pd.array(out_v, dtype="Int64")})
+                out_sr, out_vin, out_v = [], [], []
+    if out_sr:
+        yield pd.DataFrame({"source_row": out_sr, "vin": out_vin, "odometer_strict": pd.array(out_v, dtype="Int64")})
+
+
+def repair_sequence_strict(df: DataFrame, assumed: float = 150.0, min_rate: float = 10.0, max_rate: float = 600.0,
+                           rise_cap: float = 450.0, partitions: int | None = None) -> DataFrame:
+    """Three-pass repair per VIN; expects source_row, vin, created_at, r, needs_impute, age, delta_days, factor.
+
+    Rows are hash-partitioned by VIN, sorted, and streamed with bounded state per
+    vehicle (see :func:`_strict_vehicle`).
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    d = df.select("source_row", "vin", "created_at", "r", "needs_impute", "age", "delta_days", "factor")
+    d = d.repartition(n, "vin").sortWithinPartitions("vin", "created_at", "source_row")
+    return d.mapInPandas(lambda it: _strict_rows(it, assumed, min_rate, max_rate, rise_cap), STRICT_SCHEMA)

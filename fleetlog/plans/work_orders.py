@@ -664,3 +664,15 @@ def build_json_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
     v = Visits(spark, data_dir, completed_only=True)
     return json_metadata(business_orders(v), v.vin_delivery, split_complaints(spark, data_dir))
+
+
+def repair_odometer_strict(spark: SparkSession, data_dir: str, seed: str = "odometer") -> DataFrame:
+    """Three-pass repaired odometer of every VIN-matched, timed visit (drawn daily rates, deterministic)."""
+    from ..functions.draws import draw_int
+    from ..operators.odometer import repair_sequence_strict
+
+    v = Visits(spark, data_dir)
+    d = v.anomalies.join(v.vin_delivery, "vin", "left").withColumns({
+        "r": F.col("odometer_stage1"), "age": F.datediff(F.to_date("created_at"), F.col("delivery_date")),
+        "factor": draw_int(seed, F.col("source_row"), "daily-rate", 800, 1200) / F.lit(1000.0)})
+    return repair_sequence_strict(d)

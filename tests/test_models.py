@@ -150,3 +150,11 @@ def test_repair_matches_loop_model(spark, small_dir):
         rs.sort(key=lambda r: (r.created_at, r.source_row))
         expect = loop_repair([(r.r, r.is_anomaly, r.age, r.delta_days) for r in rs])
         assert [got[r.source_row] for r in rs] == expect, vin
+
+
+def test_strict_repair_is_deterministic_and_complete(spark, small_dir):
+    a = work_orders.repair_odometer_strict(spark, small_dir)
+    b = work_orders.repair_odometer_strict(spark, small_dir)
+    ra = sorted((r.source_row, r.odometer_strict) for r in a.collect())
+    assert ra == sorted((r.source_row, r.odometer_strict) for r in b.collect())
+    assert len(ra) == work_orders.flag_odometer_anomalies(spark, small_dir).count()
