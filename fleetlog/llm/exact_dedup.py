@@ -26,9 +26,9 @@ def fold_ascii_case(text: Column) -> Column:
 
 
 def _splitters(keys: DataFrame, ranges: int) -> list:
-    """``ranges - 1`` cut points at even steps of a sample chosen by hash, so reruns draw the same rows."""
-    size = SAMPLE_PER_RANGE * ranges
-    sample = sorted(r.key for r in keys.orderBy(F.xxhash64("key")).limit(size).collect())
+    """``ranges - 1`` cut points at even steps of a sample drawn by hash, so reruns draw the same rows."""
+    drawn = F.pmod(F.xxhash64("key"), F.lit(max(1, keys.count()))) < SAMPLE_PER_RANGE * ranges
+    sample = sorted(r.key for r in keys.filter(drawn).collect())
     return [sample[len(sample) * i // ranges] for i in range(1, ranges)] if sample else []
 
 

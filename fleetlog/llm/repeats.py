@@ -40,13 +40,18 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return values
 
 
+def _seed_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """48 bits, not 0: seeds that share a hash by chance only share a bucket."""
+    return span_hashes(prefix_hashes(data.astype(np.uint64) + np.uint64(1)), starts, starts + SEED) >> np.uint64(16) | np.uint64(1)
+
+
 def seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the chosen seeds of consecutive texts; of equal smallest ones all are chosen."""
     n = len(data)
     if n < SPAN:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     starts = np.arange(n - SEED + 1)
-    hashes = span_hashes(prefix_hashes(data.astype(np.uint64) + np.uint64(1)), starts, starts + SEED) | np.uint64(1)
+    hashes = _seed_hashes(data, starts)
     smallest = _sliding(hashes, PLACES, np.minimum)  # of the string that starts at each byte
     room = np.repeat(offsets[1:], np.diff(offsets))[:len(smallest)] - np.arange(len(smallest))
     smallest[room < SPAN] = 0  # strings do not cross texts
@@ -58,13 +63,13 @@ def seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = batch["row_key"].to_numpy()
+        keys = batch["row"].to_numpy()
         for block in text_blocks(batch["text"]):
             place, hashes = seeds(block.data, block.offsets)
             text = np.searchsorted(block.offsets, place, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array(keys[block.rows][text]),
-                 pa.array((place - block.offsets[text]).astype(np.int32))], names=["seed", "row_key", "place"])
+                 pa.array((place - block.offsets[text]).astype(np.int32))], names=["seed", "row", "place"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,11 +77,12 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for row in range(batch.num_rows):
             data = batch["text"][row].as_buffer().to_pybytes()
-            places, found = batch["places"][row].values, batch["seeds"][row].values
+            places = batch["places"][row].values
+            found = pa.array(_seed_hashes(np.frombuffer(data, np.uint8), places.to_numpy()).view(np.int64))
             near = [data[max(0, p - PLACES + 1):p + SPAN] for p in places.to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [found, places, pa.array(near, pa.binary()), *(batch[c].take(pa.array(np.full(len(near), row))) for c in (
-                    "row_key", "order_id"))], names=["seed", "place", "near", "row_key", "order_id"])
+                    "row", "order_id"))], names=["seed", "place", "near", "row", "order_id"])
 
 
 def strings_through_seeds(near: list[bytes], place: np.ndarray) -> np.ndarray:
@@ -127,8 +133,8 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hit = np.flatnonzero(repeated.any(1))
         start = place[hit] - (PLACES - 1 - repeated[hit, ::-1].argmax(1))
         end = place[hit] - repeated[hit].argmax(1) + SPAN
-        return pa.RecordBatch.from_arrays([table["row_key"].combine_chunks().take(pa.array(hit)), pa.array(start.astype(np.int32)),
-                                           pa.array(end.astype(np.int32))], names=["row_key", "start", "end"])
+        return pa.RecordBatch.from_arrays([table["row"].combine_chunks().take(pa.array(hit)), pa.array(start.astype(np.int32)),
+                                           pa.array(end.astype(np.int32))], names=["row", "start", "end"])
 
     for batch in batches:
         if batch.num_rows:
@@ -145,10 +151,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What is left of each text without its repeated spans."""
     for batch in batches:
         kept, removed, runs = [], [], []
-        for text, spans in zip(batch["text"], batch["spans"]):
+        for text, copy, spans in zip(batch["text"], batch["copy"].to_pylist(), batch["spans"]):
             data = np.frombuffer(text.as_buffer(), np.uint8)
             edge = np.zeros(len(data) + 1, np.int32)
-            if spans.is_valid:
+            if copy and len(data) >= SPAN:
+                edge[0] = 1
+            elif spans.is_valid:
                 start, end = (spans.values.field(i).to_numpy() for i in (0, 1))
                 np.add.at(edge, start, 1)
                 np.add.at(edge, end, -1)
@@ -171,24 +179,29 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     text = F.coalesce("text", F.lit("")).cast("binary")
-    keyed = docs.select(F.col("doc_id").cast("long"), text.alias("text")).select(
-        "*", F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce("doc_id", F.lit(_LAST)).alias("order_id"))
-    # The texts are joined twice by row; a bucketed table moves them once.
+    numbered = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.monotonically_increasing_id().alias("row"))
+    # The texts are joined twice by row; a bucketed table moves them once, and fixes the row numbers.
     table, buckets = f"texts_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed.write.bucketBy(buckets, "row_key").option("path", shared_path(spark, table)).option("compression", "zstd").saveAsTable(table)
-    texts = spark.table(table)
+    (numbered.withColumn("digest", F.unhex(F.md5("text"))).write.bucketBy(buckets, "row")
+     .option("path", shared_path(spark, table)).option("compression", "zstd").saveAsTable(table))
+    texts = spark.table(table).withColumn("order_id", F.coalesce("doc_id", F.lit(_LAST)))
+
+    # Of equal texts only the first one is searched; those of later documents go as a whole.
+    first = texts.groupBy("digest").agg(F.min(F.struct("order_id", "row")).alias("first"))
+    rows = staged(texts.select("row", "order_id", "digest").join(first, "digest").select(
+        "row", F.col("first.row").alias("first_row"), (F.col("order_id") > F.col("first.order_id")).alias("copy")), "text_rows")
+    searched = texts.join(rows.filter("row = first_row").select("row"), "row")
 
-    found = texts.select("row_key", "text").mapInArrow(_find_seeds, "seed long, row_key long, place int")
+    found = searched.select("row", "text").mapInArrow(_find_seeds, "seed long, row long, place int")
     bucket = Window.partitionBy("seed")
-    shared = (found.withColumn("low", F.min("row_key").over(bucket)).withColumn("high", F.max("row_key").over(bucket))
-              .filter("low < high").groupBy("row_key").agg(F.collect_list("seed").alias("seeds"), F.collect_list("place").alias("places")))
-    near = texts.dropDuplicates(["row_key"]).join(shared, "row_key").select(
-        "row_key", "order_id", "text", "seeds", "places").mapInArrow(
-        _surroundings, "seed long, place int, near binary, row_key long, order_id long")
-    spans = near.repartition("seed").sortWithinPartitions("seed", "order_id").mapInArrow(
-        _judge, "row_key long, start int, end int")
-    spans = staged(spans.groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated_spans")
-    return texts.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
+    shared = (found.withColumn("low", F.min("row").over(bucket)).withColumn("high", F.max("row").over(bucket))
+              .filter("low < high").groupBy("row").agg(F.collect_list("place").alias("places")))
+    near = texts.join(shared, "row").select("row", "order_id", "text", "places").mapInArrow(
+        _surroundings, "seed long, place int, near binary, row long, order_id long")
+    spans = near.repartition("seed").sortWithinPartitions("seed", "order_id").mapInArrow(_judge, "row long, start int, end int")
+    spans = spans.groupBy(F.col("row").alias("first_row")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    removed = staged(rows.join(spans, "first_row", "left").select("row", "copy", "spans"), "repeated_spans")
+    return texts.join(removed, "row").select("doc_id", "text", "copy", "spans").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
