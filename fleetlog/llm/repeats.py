@@ -169,6 +169,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(runs, pa.int64()), pa.array(kept, pa.binary())], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+def _shared_places(texts: DataFrame) -> DataFrame:
+    """Places of the seeds that other texts have, by row.
+
+    Written on its own, so that Spark can drop the shuffled seeds of the whole corpus before the next step.
+    """
+    bucket = Window.partitionBy("seed")
+    found = texts.select("row", "text").mapInArrow(_find_seeds, "seed long, row long, place int")
+    return staged(found.withColumn("low", F.min("row").over(bucket)).withColumn("high", F.max("row").over(bucket))
+                  .filter("low < high").groupBy("row").agg(F.collect_list("place").alias("places")), "shared_places")
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Every text without the bytes of 50-byte strings that a document with a smaller doc_id has.
 
@@ -192,10 +203,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "row", F.col("first.row").alias("first_row"), (F.col("order_id") > F.col("first.order_id")).alias("copy")), "text_rows")
     searched = texts.join(rows.filter("row = first_row").select("row"), "row")
 
-    found = searched.select("row", "text").mapInArrow(_find_seeds, "seed long, row long, place int")
-    bucket = Window.partitionBy("seed")
-    shared = (found.withColumn("low", F.min("row").over(bucket)).withColumn("high", F.max("row").over(bucket))
-              .filter("low < high").groupBy("row").agg(F.collect_list("place").alias("places")))
+    shared = _shared_places(searched)
     near = texts.join(shared, "row").select("row", "order_id", "text", "places").mapInArrow(
         _surroundings, "seed long, place int, near binary, row long, order_id long")
     spans = near.repartition("seed").sortWithinPartitions("seed", "order_id").mapInArrow(_judge, "row long, start int, end int")
