@@ -27,7 +27,7 @@ def normalize_price(c: str | Column) -> Column:
     """
     c = col_(c)
     v = F.coalesce(F.regexp_replace(c, r"[^0-9]", "").try_cast("bigint"), F.lit(0).cast("bigint"))
-    v = F.when(F.lower(c).contains("k"), v * 1000).otherwise(v)
+    v = F.when(F.lower(c).contains("k"), F.coalesce(F.try_multiply(v, F.lit(1000)), F.lit(0))).otherwise(v)
     return (F.when((v >= 1) & (v <= 999), v * 1000)
             .when((v >= 1000) & (v <= 9999), v * 10)
             .otherwise(v)).cast("bigint")

@@ -1,10 +1,9 @@
 """Ordered regular-expression rule tables (mechanics, sites, part patterns).
 
-Rule tables are small reference lists kept by hand. They are read to the
-driver (after a row-count check), each pattern is validated with the JVM's
-own regex compiler, and the valid rules become one literal ``CASE WHEN``
-chain: every pattern is compiled once and rows are matched inside
-whole-stage code generation, with no join and no per-row pattern.
+Rule tables are reference lists kept by hand. They are read to the driver, each
+pattern is validated with the JVM's own regex compiler, and the valid rules
+become literal ``CASE WHEN`` chains of ``SLICE`` rules each, tried in rule order:
+every pattern is compiled once, with no join and no per-row pattern.
 """
 
 from __future__ import annotations
@@ -14,14 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.tables import REFERENCE_TABLE_MAX_ROWS
+SLICE = 200
 
 
-def collect_rules(rules: DataFrame, order_by: Sequence[str], max_rows: int = REFERENCE_TABLE_MAX_ROWS) -> list:
-    """Rows of a rule table in rule order, after checking that it is a small reference table."""
-    n = rules.count()
-    if n > max_rows:
-        raise ValueError(f"rule table has {n} rows; more than {max_rows} cannot be matched as a rule list")
+def collect_rules(rules: DataFrame, order_by: Sequence[str]) -> list:
+    """Rows of a rule table in rule order."""
     return rules.orderBy(*order_by).collect()
 
 
@@ -37,10 +33,12 @@ def valid_pattern(spark, pattern: str | None) -> bool:
 
 
 def first_match(text: Column, rules: Sequence[tuple[str, Column]], case_insensitive: bool = True) -> Column:
-    """Value of the first rule whose pattern is found in ``text``; null when none."""
-    out = None
+    """Value (never null itself) of the first rule whose pattern is found in ``text``; null when none."""
     flag = "(?i)" if case_insensitive else ""
-    for pattern, value in rules:
-        cond = F.coalesce(text.rlike(flag + pattern), F.lit(False))
-        out = F.when(cond, value) if out is None else out.when(cond, value)
-    return out if out is not None else F.lit(None)
+    chains = []
+    for start in range(0, len(rules), SLICE):
+        chain = F
+        for pattern, value in rules[start:start + SLICE]:
+            chain = chain.when(F.coalesce(text.rlike(flag + pattern), F.lit(False)), value)
+        chains.append(chain)
+    return F.coalesce(*chains) if chains else F.lit(None)

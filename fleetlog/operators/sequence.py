@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 BUCKET = "_seq_bucket"
 
 
@@ -163,16 +165,19 @@ def ordered_scan_nullable(df: DataFrame, keys: list[str], order: list[str], scan
     return scanned.withColumns(nulled).drop("_scan_valid", "_scan_salt", BUCKET)
 
 
-def global_position(df: DataFrame, order: list[str], bucket: Column, out: str = "pos") -> DataFrame:
+def global_position(df: DataFrame, order: list[str | Column], out: str = "pos") -> DataFrame:
     """1-based position of each row in a total order over the whole table.
 
-    ``bucket`` must be an order-preserving coarsening of ``order`` (for example
-    the leading order columns plus the month of a time column). Rows are
-    numbered inside their bucket in parallel, and only one summary row per
-    bucket meets in the single global step, so its size is the number of
-    buckets, not of rows. ``order`` should make the order total over the
-    output columns.
+    Rows are sorted in ranges of the order and materialised once, so that their places
+    inside a range are fixed; the number of rows in the ranges before is added. Only one
+    count per range meets in one task. ``order`` should be total over the output columns.
     """
-    d = df.withColumn(BUCKET, bucket)
-    d = ordered_scan(d, [], order, [Scan("row_number", out)])
-    return d.withColumn(out, F.col(out).cast("bigint")).drop(BUCKET)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    d = df.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    d = cut_lineage(d.withColumn("_place", F.monotonically_increasing_id()))  # range number, then 33 bits of place
+    d = d.withColumn("_range", F.shiftright("_place", 33))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = d.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
+    position = F.col("_start") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1
+    return d.join(F.broadcast(starts), "_range").withColumn(out, position).drop("_place", "_range", "_start")

@@ -31,16 +31,6 @@ def sku_terms(catalog: DataFrame) -> DataFrame:
     return first.select(F.col("sku_key").alias("sku"), "t.*")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a reference table whose row count was checked to be small.
-
-    Above ``max_rows`` the table is joined without a hint, so a grown table
-    falls back to a shuffled join instead of overflowing executor memory.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # ---------------------------------------------------------------- standardised lines
 
 
@@ -62,7 +52,7 @@ def attach_assets(usage: DataFrame, assets_dim: DataFrame) -> DataFrame:
 
 
 def attach_terms(df: DataFrame, terms: DataFrame, sku_col: str = "sku_key") -> DataFrame:
-    """Left-join SKU terms (already hinted for broadcast) by trimmed upper SKU."""
+    """Left-join SKU terms by trimmed upper SKU."""
     t = terms.select(F.col("sku").alias("_t_sku"), *[F.col(c).alias(f"term_{c}") for c in terms.columns if c != "sku"])
     return df.join(t, F.col(sku_col) == F.col("_t_sku"), "left").drop("_t_sku")
 

@@ -13,7 +13,7 @@ from ..sources.tables import Tables
 
 def capitalize_first(c: Column) -> Column:
     """First letter upper-case, the rest lower-case (not title case)."""
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 1 << 20)))
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))
 
 
 def problem_name(part: Column, problem: Column, section: Column, label: Column) -> Column:

@@ -66,7 +66,7 @@ WITH ref AS (
       row_number() OVER (PARTITION BY {upper_key('vehicle_plate')} ORDER BY created_at DESC, order_number NULLS FIRST,
         sku NULLS FIRST, customer_type NULLS FIRST, bike_type NULLS FIRST, delivery_date NULLS FIRST) AS rn
     FROM part_usage
-    WHERE uploaded_at < {_CUT} AND NOT (customer_type IS NULL OR {strip('customer_type')} = '')
+    WHERE uploaded_at < {_CUT} AND NOT {_unknown('customer_type')}
       AND {upper_key('vehicle_plate')} IS NOT NULL)
   WHERE rn = 1
 ), b AS (

@@ -7,14 +7,14 @@ repaired at order level. Later analytics read this table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.numbers import MONEY, parse_decimal_amount, parse_rupiah
 from ..functions.text import empty_to_null, strip_ws, upper_key
 from ..operators import usage as U
 from ..operators.assets import assets_by_compact_plate
-from ..sources.tables import REFERENCE_TABLE_MAX_ROWS, Tables
+from ..sources.tables import Tables
 
 UNIT_LOG_COLUMNS = [
     "order_number", "created_at", "vehicle_plate", "sku", "item_name", "service_location_name",
@@ -24,19 +24,25 @@ UNIT_LOG_COLUMNS = [
 ]
 
 
-def usage_lines(usage: DataFrame, assets: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Usage lines with their asset, SKU terms and vehicle-age columns attached."""
-    terms = U.checked_broadcast(U.sku_terms(catalog), REFERENCE_TABLE_MAX_ROWS)
+def usage_lines(usage: DataFrame, assets: DataFrame, catalog: DataFrame, channel: Column | None = None) -> DataFrame:
+    """Usage lines with their asset, SKU terms and vehicle-age columns attached.
+
+    ``channel``, where it is not null, replaces the asset's rental channel.
+    """
+    terms = U.sku_terms(catalog)
     d = U.attach_assets(usage, assets_by_compact_plate(assets))
+    if channel is not None:
+        d = d.withColumn("asset_channel", F.coalesce(channel, F.col("asset_channel")))
     d = d.withColumn("sku_key", upper_key("sku"))
     d = U.attach_terms(d, terms)
     d = d.withColumn("age_delivery_date", F.coalesce(F.col("delivery_date"), F.col("asset_delivery_date")))
     return U.with_vehicle_age(d)
 
 
-def unit_frame(usage: DataFrame, assets: DataFrame, catalog: DataFrame, with_odometer: bool = True) -> DataFrame:
+def unit_frame(usage: DataFrame, assets: DataFrame, catalog: DataFrame, with_odometer: bool = True,
+               channel: Column | None = None) -> DataFrame:
     """All intermediate columns of the unit log (one row per unit)."""
-    d = usage_lines(usage, assets, catalog)
+    d = usage_lines(usage, assets, catalog, channel)
     if with_odometer:
         d = U.normalize_order_odometer(d)
     d = U.explode_quantity(d)
@@ -98,7 +104,7 @@ def parse_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_part_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage lines in the part-log layout, with asset channel and catalogue landed price."""
     t = Tables(spark, data_dir)
-    terms = U.checked_broadcast(U.sku_terms(t.part_catalog), REFERENCE_TABLE_MAX_ROWS)
+    terms = U.sku_terms(t.part_catalog)
     d = U.attach_assets(t.part_usage, assets_by_compact_plate(t.fleet_assets))
     d = U.attach_terms(d.withColumn("sku_key", upper_key("sku")), terms)
     return U.standardize_part_usage(d)

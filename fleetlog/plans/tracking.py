@@ -34,10 +34,7 @@ def list_tracked(spark: SparkSession, data_dir: str, primed_only: bool = False)
         s = s.filter(F.col("is_primed"))
     order = [F.col("primed_at").desc_nulls_last(), F.col("updated_at").desc(), F.col("order_number").asc(),
              F.col("sku").asc(), F.col("vehicle_plate").asc()]
-    # Order-preserving bucket: primed day (newest first, unprimed last), then updated day.
-    day = lambda c: F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date"))
-    bucket = F.struct(F.coalesce(-day("primed_at"), F.lit(1 << 30)).alias("a"), (-day("updated_at")).alias("b"))
-    ranked = global_position(s, order, bucket, "rank_no")
+    ranked = global_position(s, order, "rank_no")
     return ranked.select(F.col("rank_no").cast("int"), "order_number", "sku", "vehicle_plate", "is_primed",
                          "primed_at")
 

@@ -56,10 +56,14 @@ class Visits:
 
     @cached_property
     def ingested(self) -> DataFrame:
-        """Form rows with parsed times and normal plate, materialised once (a checkpoint)."""
+        """Form rows with parsed times and normal plate.
+
+        The runs read most columns many times, so they start from a checkpoint; a single
+        step reads only its own columns.
+        """
         d = FM.with_parsed_times(self.forms)
         d = d.withColumn("plate", normalize_plate(F.coalesce(F.col("plate_text"), F.col("plate_alt_text"))))
-        return cut_lineage(d)
+        return cut_lineage(d) if self.completed_only else d
 
     @cached_property
     def conformed(self) -> DataFrame:
@@ -242,7 +246,8 @@ class Visits:
 
     def _locations(self) -> DataFrame:
         sites = collect_rules(self.t.workshop_sites, ["site_id"])
-        exact = F.create_map(*[x for s in sites for x in (F.lit(s["site_name"].lower()),
+        by_name = {s["site_name"].lower(): s for s in reversed(sites)}  # of equal names the first site counts
+        exact = F.create_map(*[x for n, s in by_name.items() for x in (F.lit(n),
                                                            F.struct(F.lit(s["site_name"]).alias("n"),
                                                                     F.lit(s["site_id"]).cast("bigint").alias("i")))])
         pats = [(s["name_pattern"], F.struct(F.lit(s["site_name"]).alias("n"),
@@ -526,7 +531,7 @@ def location_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     st = st.select(F.lit("status").alias("kind"), "status_value", "row_count",
                    (F.col("row_count") / total * 100).alias("share"))
     un = loc.filter(F.col("status").startswith("NOT_IN_MASTER:")).select(
-        F.substring(F.col("status"), len("NOT_IN_MASTER:") + 1, 1 << 20).alias("status_value"))
+        F.substr(F.col("status"), F.lit(len("NOT_IN_MASTER:") + 1)).alias("status_value"))
     un_total = un.agg(F.count(F.lit(1))).scalar()
     un = un.groupBy("status_value").agg(F.count(F.lit(1)).alias("row_count"))
     un = un.select(F.lit("unresolved").alias("kind"), "status_value", "row_count",

@@ -52,11 +52,6 @@ SCHEMAS: dict[str, str] = {
     ),
 }
 
-# Tables whose size is fixed by the business (rule lists, sites, dictionary),
-# with the largest row count a broadcast of them is trusted for.
-REFERENCE_TABLE_MAX_ROWS = 10_000
-REFERENCE_TABLES = ("part_catalog", "mechanic_rules", "workshop_sites", "complaint_terms")
-
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")

@@ -45,7 +45,7 @@ def finish_state(agg: DataFrame) -> DataFrame:
 
 def start_tracking_stream(spark: SparkSession, source: str, state_root: str, checkpoint: str, available_now: bool = True):
     """Start the stream from ``source`` (a folder of change files, or one file) into ``state_root``."""
-    changes = spark.readStream.schema(SCHEMAS["tracking_updates"]).parquet(stream_path(source))
+    changes = spark.readStream.schema(SCHEMAS["tracking_updates"]).parquet(stream_path(spark, source))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         updated = finish_state(batch)

@@ -36,7 +36,7 @@ def _first_rows(batch: DataFrame) -> DataFrame:
 def start_usage_stream(spark: SparkSession, source: str, assets: DataFrame, out_root: str, checkpoint: str,
                        available_now: bool = True):
     raw_root, filled_root = os.path.join(out_root, "raw"), os.path.join(out_root, "filled")
-    lines = spark.readStream.schema(SCHEMAS["part_usage"]).parquet(stream_path(source)).select(
+    lines = spark.readStream.schema(SCHEMAS["part_usage"]).parquet(stream_path(spark, source)).select(
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     assets_dim = assets_by_compact_plate(assets)
 

@@ -52,7 +52,7 @@ def test_scans_match_plain_windows(spark):
 def test_global_position_is_a_permutation_in_order(spark):
     rows = [(i, random.Random(i).choice(["x", "y", "z"]), (i * 7919) % 1009) for i in range(2000)]
     df = spark.createDataFrame(rows, "id long, a string, b long")
-    got = global_position(df, ["a", "b", "id"], F.struct("a", (F.col("b") / 100).cast("int")), "pos")
+    got = global_position(df, ["a", "b", "id"])
     ordered = sorted(rows, key=lambda r: (r[1], r[2], r[0]))
     expect = {r[0]: i + 1 for i, r in enumerate(ordered)}
     assert {r.id: r.pos for r in got.collect()} == expect
