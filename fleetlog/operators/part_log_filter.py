@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 ALL = "All"
 
+# First day of the month of created_at, by which a stored log is partitioned.
+MONTH_COLUMN = "created_month"
+
 # Own service sites used by the location classes.
 OWN_SITES = ("Pool Cendana", "Pool Merbau", "Pool Kenari Timur", "Workshop Damar", "Workshop Jati Raya")
 
@@ -71,5 +74,21 @@ class PartLogFilter:
             p = p & (F.col("sku").isNull() | ~F.col("sku").isin(*self.sku_deny))
         return p
 
+    def months(self) -> Column:
+        """The months that the filtered days lie in."""
+        first_day = lambda x: F.lit(f"{str(x)[:7]}-01").cast("date")
+        p, month = F.lit(True), F.col(MONTH_COLUMN)
+        for x in (self.day, self.month):
+            if x:
+                p = p & (month == first_day(x))
+        if self.start_day:
+            p = p & (month >= first_day(self.start_day))
+        if self.end_day:
+            p = p & (month <= first_day(self.end_day))
+        return p
+
     def apply(self, df: DataFrame) -> DataFrame:
+        """Rows that pass; of a log stored by month only the months needed are read."""
+        if MONTH_COLUMN in df.columns:
+            df = df.filter(self.months())
         return df.filter(self.predicate())

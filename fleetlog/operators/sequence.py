@@ -19,6 +19,7 @@ end with enough tie-breakers to make the order total.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -181,3 +182,20 @@ def global_position(df: DataFrame, order: list[str | Column], out: str = "pos")
         "_range", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
     position = F.col("_start") + F.col("_place").bitwiseAND((1 << 33) - 1) + 1
     return d.join(F.broadcast(starts), "_range").withColumn(out, position).drop("_place", "_range", "_start")
+
+
+def group_quantiles(df: DataFrame, group: str, value: str, tie: str, qs: Sequence[float]) -> DataFrame:
+    """Linearly interpolated quantiles (place q·(n-1) of the sorted values) of each group, as columns ``q_<i>``.
+
+    Values are placed by a range-partitioned sort, so that a group of any size is spread over
+    tasks. ``group`` and ``value`` are not null; ``tie`` spreads equal values.
+    """
+    ranked = global_position(df.select(group, value, tie), [group, value, tie], "_pos")
+    sizes = ranked.groupBy(group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    ranked = ranked.join(sizes, group).withColumn("_pos", F.col("_pos") - F.col("_first"))
+    parts = []
+    for i, q in enumerate(qs):
+        place = F.lit(float(q)) * (F.col("_n") - 1)
+        weight = F.greatest(F.lit(0.0), 1 - F.abs(F.col("_pos") - place))  # 0 but for the two values around the place
+        parts.append(F.sum(F.when(weight > 0, weight * F.col(value))).alias(f"q_{i}"))
+    return ranked.groupBy(group).agg(*parts)

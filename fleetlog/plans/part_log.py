@@ -7,6 +7,8 @@ repaired at order level. Later analytics read this table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from ..functions.numbers import MONEY, parse_decimal_amount, parse_rupiah
 from ..functions.text import empty_to_null, strip_ws, upper_key
 from ..operators import usage as U
 from ..operators.assets import assets_by_compact_plate
+from ..session import list_names, path_exists
 from ..sources.tables import Tables
 
 UNIT_LOG_COLUMNS = [
@@ -70,7 +73,25 @@ def unit_log_from(usage: DataFrame, assets: DataFrame, catalog: DataFrame,
     )
 
 
+# Folder beside the input tables with the stored unit logs, the newest last by name.
+STORED_LOGS = "unit_log"
+
+
+def stored_log_path(spark: SparkSession, data_dir: str) -> str | None:
+    """The newest unit log that was written to its end, if any."""
+    root = os.path.join(data_dir, STORED_LOGS)
+    for name in sorted(list_names(spark, root), reverse=True):
+        if path_exists(spark, os.path.join(root, name, "_SUCCESS")):
+            return os.path.join(root, name)
+    return None
+
+
 def unit_log_table(spark: SparkSession, data_dir: str, with_delivery_date: bool = False) -> DataFrame:
+    """The stored unit log, partitioned by month; built from the usage lines where none is stored."""
+    stored = stored_log_path(spark, data_dir)
+    if stored:
+        log = spark.read.parquet(stored)
+        return log if with_delivery_date else log.drop("delivery_date")
     t = Tables(spark, data_dir)
     return unit_log_from(t.part_usage, t.fleet_assets, t.part_catalog, with_delivery_date)
 

@@ -282,9 +282,12 @@ class Visits:
         name = F.coalesce(F.col("_have"), F.col("_prev"), F.col("_next"), default)
         return d.select("source_row", name.alias("customer_name"))
 
-    def order_ids(self, epoch: str = ORDER_EPOCH, stored_ids: DataFrame | None = None) -> DataFrame:
-        """source_row, order_id for kept visits (see :func:`assign_order_ids`)."""
+    def order_ids(self, epoch: str = ORDER_EPOCH, stored_ids: DataFrame | None = None,
+                  visits: DataFrame | None = None) -> DataFrame:
+        """source_row, order_id for kept visits, or those of them in ``visits`` (see :func:`assign_ids`)."""
         kept = self.quarantine.filter(F.col("reject_reason").isNull()).select("source_row")
+        if visits is not None:
+            kept = kept.join(visits, "source_row", "left_semi")
         d = (kept.join(self.times.select("source_row", "created_at"), "source_row")
              .join(self.enriched.select("source_row", "vin"), "source_row"))
         return assign_ids(d, epoch, stored_ids)
@@ -313,13 +316,12 @@ def assign_ids(visits: DataFrame, epoch: str = ORDER_EPOCH, stored_ids: DataFram
         Window.partitionBy("m").orderBy(F.col("vin").asc_nulls_first(), F.col("source_row"))) - 1)
     if stored_ids is not None:
         n = F.regexp_extract(F.col("order_id"), r"^WO-(\d+)$", 1).cast("bigint")
-        taken = stored_ids.select(F.shiftright(n, 22).alias("m"), n.bitwiseAND(F.lit(4095)).alias("seq")).distinct()
-        busy_ms = taken.select("m").distinct()
-        free = (busy_ms.select("m", F.explode(F.sequence(F.lit(0), F.lit(4095))).alias("seq"))
-                .join(taken, ["m", "seq"], "left_anti"))
-        free = free.withColumn("k", F.row_number().over(Window.partitionBy("m").orderBy("seq")) - 1)
-        d = d.join(free, ["m", "k"], "left").join(busy_ms.withColumn("_busy", F.lit(True)), "m", "left")
-        d = d.withColumn("seq", F.when(F.col("_busy"), F.col("seq")).otherwise(F.col("k")))
+        # Only the milliseconds of these visits matter; each has at most 4096 stored numbers.
+        taken = (stored_ids.select(F.shiftright(n, 22).alias("m"), n.bitwiseAND(F.lit(4095)).alias("seq"))
+                 .join(d.select("m").distinct(), "m", "left_semi").groupBy("m").agg(F.collect_set("seq").alias("taken")))
+        free = F.array_except(F.sequence(F.lit(0), F.lit(4095)).cast("array<bigint>"), F.col("taken"))
+        d = d.join(taken, "m", "left").withColumn(
+            "seq", F.when(F.col("taken").isNull(), F.col("k")).otherwise(F.try_element_at(free, F.col("k") + 1)))
     else:
         d = d.withColumn("seq", F.col("k"))
     seq = F.when(F.col("seq").isNull() | (F.col("seq") > 4095),
@@ -594,14 +596,15 @@ def business_orders(v: Visits, order_ids: DataFrame | None = None, time_unit: st
     extra = v.ingested.select("source_row", normalize_price("price_text").alias("total_price"),
                            FM.combined_part_list(F.col("part_cells")).alias("part_list"))
     names = v.customer_names()
-    d = (kept.join(ids, "source_row").join(ident, "source_row").join(times, "source_row").join(odo, "order_id")
-         .join(mech, "source_row").join(loc, "source_row").join(svc, "source_row").join(extra, "source_row")
-         .join(names, "source_row"))
+    d = (kept.join(ident, "source_row").join(times, "source_row").join(mech, "source_row").join(loc, "source_row")
+         .join(svc, "source_row").join(extra, "source_row").join(names, "source_row"))
     # Driver category: classified, recovered, then filled within the plate in time order.
     d = d.withColumn("_cat", F.col("category_after_recovery"))
     d = ordered_scan_nullable(d, ["final_plate"], ["created_at", "source_row"],
                               [Scan("last_upto", "_cat_prev", "_cat"), Scan("first_from", "_cat_next", "_cat")],
                               "created_at", time_unit)
+    # Ids may cover new visits only; the fill above has seen the whole history.
+    d = d.join(ids, "source_row").join(odo, "order_id")
     flags = channel_flags(F.col("final_channel"))
     return d.select(
         "order_id", "source_row", F.col("form_code").alias("data_source"),
@@ -633,11 +636,11 @@ def work_orders_incremental_run(spark: SparkSession, data_dir: str, as_of: str |
     """
     v = Visits(spark, data_dir, completed_only=True)
     window = processing_window(spark, data_dir, as_of, lookback_days, start, end).select("source_row")
-    ids = v.order_ids(stored_ids=stored_orders.select("order_id") if stored_orders is not None else None)
-    orders = business_orders(v, ids).join(window, "source_row", "left_semi")
-    if stored_orders is not None:
-        orders = orders.join(stored_orders.select("source_row"), "source_row", "left_anti")
-    return orders.select(*ORDER_COLUMNS)
+    if stored_orders is None:
+        return business_orders(v).join(window, "source_row", "left_semi").select(*ORDER_COLUMNS)
+    new = window.join(stored_orders.select("source_row"), "source_row", "left_anti")
+    ids = v.order_ids(stored_ids=stored_orders.select("order_id"), visits=new)
+    return business_orders(v, ids).select(*ORDER_COLUMNS)
 
 
 def json_metadata(orders: DataFrame, delivery: DataFrame, complaints: DataFrame) -> DataFrame:

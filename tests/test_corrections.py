@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from fleetlog.functions.numbers import normalize_price
 from fleetlog.operators.rules import first_match
+from fleetlog.operators.sequence import group_quantiles
 from fleetlog.plans.part_log import unit_frame
 from fleetlog.plans.usage_clean import partner_channel
+from fleetlog.plans.work_orders import assign_ids
 from fleetlog.session import list_names, path_exists
 from fleetlog.sources.tables import Tables
 from fleetlog.streaming.snapshots import read_latest, write_version
@@ -41,3 +43,21 @@ def test_partner_override_beats_the_asset_channel(spark, small_dir):
     assets = t.fleet_assets.limit(1).withColumns({"plate_text": F.lit("L 1234 AB"), "rental_channel": F.lit("EKB")})
     units = unit_frame(lines, assets, t.part_catalog, channel=partner_channel())
     assert {r.asset_channel for r in units.select("asset_channel").collect()} == {"GEL"}
+
+
+def test_new_ids_take_the_numbers_that_stored_ids_leave_free(spark):
+    visits = spark.createDataFrame([(i, "V", "2025-01-01") for i in range(3)] + [(9, None, "2025-01-02")],
+                                   "source_row long, vin string, day string").selectExpr(
+        "source_row", "vin", "cast(day as timestamp_ntz) created_at")
+    fresh = {r.source_row: int(r.order_id[3:]) for r in assign_ids(visits).collect()}
+    assert fresh[0] == 132633958809735168 and fresh[2] == fresh[0] + 2
+    stored = spark.createDataFrame([(f"WO-{fresh[0]}",), (f"WO-{fresh[0] + 2}",)], "order_id string")
+    new = {r.source_row: int(r.order_id[3:]) for r in assign_ids(visits, stored_ids=stored).collect()}
+    assert new == {0: fresh[0] + 1, 1: fresh[0] + 3, 2: fresh[0] + 4, 9: fresh[9]}
+
+
+def test_group_quantiles_interpolate_like_a_sorted_list(spark):
+    values = {"a": [0.0, 0.0, 0.0, 10.0, 4.0], "b": [3.0], "c": [1.0, 2.0]}
+    rows = [(g, v, i) for g, vs in values.items() for i, v in enumerate(vs)]
+    got = group_quantiles(spark.createDataFrame(rows, "g string, v double, id long"), "g", "v", "id", [0.25, 0.75])
+    assert {r.g: (r.q_0, r.q_1) for r in got.collect()} == {"a": (0.0, 4.0), "b": (3.0, 3.0), "c": (1.25, 1.75)}

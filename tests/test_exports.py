@@ -5,7 +5,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from fleetlog.plans import exports
+from fleetlog.operators.part_log_filter import PartLogFilter
+from fleetlog.plans import dashboard, exports
 from fleetlog.plans.tracking import tracking_state_upsert
 from fleetlog.plans.usage_upload import USAGE_COLUMNS, part_usage_upload
 from fleetlog.sources.tables import read_table, table_path
@@ -37,8 +38,7 @@ def test_tracking_snapshot_equals_fold_of_all_changes(spark, small_dir, scratch)
 
 
 def test_partner_extract_is_sorted(spark, small_dir, scratch):
-    path = os.path.join(scratch, "partner")
-    exports.export_partner_extract(spark, small_dir, path)
+    path = exports.export_partner_extract(spark, small_dir, scratch)
     rows = spark.read.parquet(path).select("created_at", "vehicle_plate").collect()
     assert rows == sorted(rows, key=lambda r: (r.created_at, r.vehicle_plate is None, r.vehicle_plate or ""))
 
@@ -49,3 +49,41 @@ def test_checked_usage_split_keeps_every_row(spark, small_dir, scratch):
     n = read_table(spark, small_dir, "part_usage").count()
     assert spark.read.parquet(valid).count() + spark.read.parquet(bad).count() == n
     assert set(spark.read.parquet(valid).columns) == set(USAGE_COLUMNS)
+
+
+def test_dashboard_reads_only_the_months_needed_of_a_stored_log(spark, small_dir, scratch):
+    for name in os.listdir(small_dir):
+        os.symlink(os.path.join(small_dir, name), os.path.join(scratch, name))
+    filters = PartLogFilter(start_day="2025-02-10", end_day="2025-03-05")
+    built = Counter(spark_rows(dashboard.filter_part_log(spark, small_dir, filters)))
+    exports.store_unit_log(spark, scratch)
+    stored = dashboard.filter_part_log(spark, scratch, filters)
+    assert built and Counter(spark_rows(stored)) == built
+    months = {f.split("created_month=")[1][:10] for f in stored.inputFiles()}
+    assert len(months) > 2
+    plan = stored._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(created_month" in plan
+
+
+def test_appended_orders_are_appended_once(spark, scratch):
+    units = spark.createDataFrame([("WO-1", "2025-01-05"), ("WO-1", "2025-01-05"), ("WO-2", "2025-02-01")],
+                                  "order_number string, day string").selectExpr(
+        "order_number", "cast(day as timestamp_ntz) created_at")
+    log = os.path.join(scratch, "log")
+    assert exports.append_units(units.filter("order_number = 'WO-1'"), log) == 2
+    assert exports.append_units(units, log) == 1
+    assert exports.append_units(units, log) == 0
+    assert sorted(r.order_number for r in spark.read.parquet(log).collect()) == ["WO-1", "WO-1", "WO-2"]
+
+
+def test_daily_run_appends_new_orders_once_and_relocation_keeps_ids(spark, small_dir, scratch):
+    orders = os.path.join(scratch, "orders")
+    first = exports.append_new_orders(spark, small_dir, orders, scratch, start="2025-06-01", end="2025-06-10")
+    both = exports.append_new_orders(spark, small_dir, orders, scratch, start="2025-06-05", end="2025-06-30")
+    assert first and both
+    assert exports.append_new_orders(spark, small_dir, orders, scratch, start="2025-06-01", end="2025-06-30") == 0
+    stored = spark.read.parquet(orders)
+    ids = [r.order_id for r in stored.collect()]
+    assert len(ids) == len(set(ids)) == first + both == stored.select("source_row").distinct().count()
+    again = spark.read.parquet(exports.relocate_orders(spark, small_dir, orders, scratch))
+    assert Counter(spark_rows(again)) == Counter(spark_rows(stored))
