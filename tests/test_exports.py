@@ -87,3 +87,18 @@ def test_daily_run_appends_new_orders_once_and_relocation_keeps_ids(spark, small
     assert len(ids) == len(set(ids)) == first + both == stored.select("source_row").distinct().count()
     again = spark.read.parquet(exports.relocate_orders(spark, small_dir, orders, scratch))
     assert Counter(spark_rows(again)) == Counter(spark_rows(stored))
+
+
+def test_usage_rewrite_changes_attributes_only(spark, small_dir, scratch):
+    before = read_table(spark, small_dir, "part_usage").select(*USAGE_COLUMNS)
+    after = spark.read.parquet(exports.rewrite_usage_attributes(spark, small_dir, scratch))
+    attributes = ("bike_type", "customer_type", "delivery_date")
+    assert Counter(spark_rows(after.drop(*attributes))) == Counter(spark_rows(before.drop(*attributes)))
+    assert after.filter("customer_type is null").count() < before.filter("customer_type is null").count()
+
+
+def test_service_items_are_written_with_the_ignored_parts(spark, small_dir, scratch):
+    paths = exports.export_service_items(spark, small_dir, scratch)
+    items, ignored = (spark.read.parquet(paths[k]) for k in ("service_items", "ignored_parts"))
+    assert items.count() == items.select("order_number", "sku", "warranty").distinct().count() > 0
+    assert {r.ignore_reason for r in ignored.collect()} == {"No Fuzzy Match Found", "Marked as Ignore Part"}
