@@ -110,12 +110,17 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
+def _row_key(doc_id: Column, text_sha256: Column) -> Column:
+    """One text that is equal for rows with the same doc_id, null included, and the same text."""
+    return F.concat_ws(":", doc_id.cast("string"), text_sha256)
+
+
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text a row with a larger doc_id repeats; all columns are kept.
 
     Of rows that share doc_id and text one stays, whichever comes first.
     """
-    kept = duplicate_groups(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
+    kept = duplicate_groups(docs).filter("kept").select(_row_key(F.col("doc_id"), F.col("text_sha256")).alias("key"))
     body = F.sha2(fold_ascii_case(F.col("text")).cast("binary"), 256)
-    found = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (body == F.col("_sha")), "left_semi")
-    return found
+    rows = docs.select(_row_key(F.col("doc_id"), body).alias("key"), F.struct("*").alias("row"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
