@@ -16,10 +16,16 @@ from fleetlog.llm.quality import score_quality
 from fleetlog.llm.staging import staged
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose doc_id is in ``ids``; a null doc_id counts as a value like any other."""
+    ids = ids.select(F.col("doc_id").alias("_wanted_id"))
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_wanted_id"]), "left_semi")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; rows with the same doc_id stay if it accepts one of them."""
     scores = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(scores.filter("predicted = 1").select("doc_id").distinct(), "doc_id", "left_semi")
+    return _with_ids(docs, scores.filter("predicted = 1"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,14 +35,15 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return docs.join(near_duplicate_groups(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return _with_ids(docs, near_duplicate_groups(docs).filter("kept"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document as often as the mix of sources reads it."""
-    copies = mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    mixed = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
-    return mixed.select(docs.columns)
+    """Every document as often as the mix of sources reads it; rows with the same doc_id go together."""
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
+    rows = docs.select(F.struct("*").alias("row"))
+    mixed = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    return mixed.select("row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select("row.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
