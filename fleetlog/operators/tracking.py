@@ -23,42 +23,49 @@ def keyed_changes(updates: DataFrame) -> DataFrame:
     return updates.withColumns({k: strip_ws(k) for k in TRACKING_KEY})
 
 
-def fold_changes(changes: DataFrame) -> DataFrame:
-    """Current state per key from change rows (keys already trimmed).
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """Per key the change that last set the status, the last note and the span of time (keys already trimmed).
 
-    Every column is a ``max_by`` over the change order, so the fold is one
-    aggregate with map-side partial results; a key changed very often is
-    combined before the shuffle.
+    One aggregate with map-side partial results: a key changed very often is combined before the shuffle.
     """
     o = change_order()
-    g = changes.groupBy(*TRACKING_KEY).agg(
-        F.max_by("is_primed", F.when(F.col("is_primed").isNotNull(), o)).alias("_primed"),
-        F.max_by(F.struct("changed_at", "changed_by"), F.when(F.col("is_primed") == F.lit(True), o)).alias("_last_true"),
-        F.max_by("notes", F.when(F.col("notes").isNotNull(), o)).alias("notes"),
-        F.min("changed_at").alias("created_at"),
-        F.max("changed_at").alias("updated_at"),
-    )
-    primed = F.coalesce(F.col("_primed"), F.lit(False))
-    return g.select(
-        *TRACKING_KEY, primed.alias("is_primed"),
-        F.when(primed, F.col("_last_true.changed_at")).alias("primed_at"),
-        F.when(primed, F.col("_last_true.changed_by")).alias("primed_by"),
-        "notes", "created_at", "updated_at")
-
-
-def state_as_changes(state: DataFrame) -> DataFrame:
-    """A stored state row rewritten as the changes that produce it, so old state and new changes fold together.
-
-    The row's created and updated times become two changes: the first carries nothing,
-    the last carries the stored status, notes and (when primed) the priming time and user.
+    return changes.groupBy(*TRACKING_KEY).agg(
+        F.max_by(F.struct("is_primed", F.col("changed_at").alias("at"), F.col("changed_by").alias("by")),
+                 F.when(F.col("is_primed").isNotNull(), o)).alias("status"),
+        F.max_by(F.struct(F.col("notes").alias("text"), F.col("changed_at").alias("at")),
+                 F.when(F.col("notes").isNotNull(), o)).alias("note"),
+        F.min("changed_at").alias("created_at"), F.max("changed_at").alias("updated_at"))
+
+
+def as_state(latest: DataFrame) -> DataFrame:
+    """The stored form of ``latest_changes``: who primed a line, and when, is known only while it is primed."""
+    primed = F.coalesce(F.col("status.is_primed"), F.lit(False))
+    return latest.select(*TRACKING_KEY, primed.alias("is_primed"), F.when(primed, F.col("status.at")).alias("primed_at"),
+                         F.when(primed, F.col("status.by")).alias("primed_by"), F.col("note.text").alias("notes"),
+                         "created_at", "updated_at")
+
+
+def fold_changes(changes: DataFrame) -> DataFrame:
+    """Current state per key from change rows (keys already trimmed)."""
+    return as_state(latest_changes(changes))
+
+
+def update_state(state: DataFrame, changes: DataFrame) -> DataFrame:
+    """``state`` after ``changes``, some of which may be older than what it holds.
+
+    A stored status counts as set when the line was primed, or at its last update if it is not; a stored
+    note as written at the last update. A later change replaces them, one of the same time doesn't, so
+    applying the same changes again has no effect.
     """
-    first = state.select(*TRACKING_KEY, F.lit(None).cast("boolean").alias("is_primed"),
-                         F.col("created_at").alias("changed_at"), F.lit(None).cast("string").alias("changed_by"),
-                         F.lit(None).cast("string").alias("notes"))
-    primed_change = state.filter(F.col("is_primed")).select(
-        *TRACKING_KEY, F.lit(True).alias("is_primed"), F.col("primed_at").alias("changed_at"),
-        F.col("primed_by").alias("changed_by"), F.lit(None).cast("string").alias("notes"))
-    last = state.select(*TRACKING_KEY, F.when(~F.col("is_primed"), F.lit(False)).alias("is_primed"),
-                        F.col("updated_at").alias("changed_at"), F.lit(None).cast("string").alias("changed_by"),
-                        F.col("notes"))
-    return first.unionByName(primed_change).unionByName(last)
+    set_at = F.when(F.col("is_primed"), F.col("primed_at")).otherwise(F.col("updated_at"))
+    stored = state.select(
+        *TRACKING_KEY, F.struct("is_primed", set_at.alias("at"), F.col("primed_by").alias("by")).alias("status"),
+        F.when(F.col("notes").isNotNull(), F.struct(F.col("notes").alias("text"), F.col("updated_at").alias("at"))).alias("note"),
+        "created_at", "updated_at", F.lit(True).alias("stored"))
+    rows = stored.unionByName(latest_changes(changes).withColumn("stored", F.lit(False)))
+
+    def newest(part: str) -> Column:
+        return F.max_by(part, F.when(F.col(part).isNotNull(), F.struct(F.col(part)["at"], F.col("stored")))).alias(part)
+
+    return as_state(rows.groupBy(*TRACKING_KEY).agg(
+        newest("status"), newest("note"), F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at")))

@@ -164,6 +164,15 @@ class Visits:
              .otherwise(F.col("driver_category")).alias("category_after_recovery"),
         ))
 
+    @cached_property
+    def vehicle_days(self) -> DataFrame:
+        """source_row, vin, model and day of every kept visit of a known vehicle."""
+        kept = self.quarantine.filter(F.col("reject_reason").isNull()).select("source_row")
+        known = self.identity.filter(F.col("final_vin").isNotNull()).select(
+            "source_row", F.col("final_vin").alias("vin"), F.col("final_model").alias("model"))
+        days = self.times.select("source_row", F.to_date("created_at").alias("day"))
+        return kept.join(known, "source_row").join(days, "source_row")
+
     @cached_property
     def quarantine(self) -> DataFrame:
         """source_row, reject_reason (null for kept visits)."""

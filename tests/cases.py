@@ -7,6 +7,7 @@ from fleetlog.plans import dashboard as DB
 from fleetlog.plans import dashboard_sql as DBS
 from fleetlog.plans import incremental as INC
 from fleetlog.plans import incremental_sql as INCS
+from fleetlog.plans import maintenance as MT
 from fleetlog.plans import part_log as PL
 from fleetlog.plans import tracking as TR
 from fleetlog.plans import usage_upload as UP
@@ -19,6 +20,7 @@ from fleetlog.plans import usage_clean as UC
 from fleetlog.plans import usage_clean_sql as UCS
 
 JOBS = {
+    "component_defect_rate": MT.component_defect_rate,
     "attach_sku_terms": PL.attach_sku_terms,
     "parse_amounts": PL.parse_amounts,
     "standardize_part_usage": PL.standardize_part_usage,
@@ -95,6 +97,7 @@ JOBS = {
 }
 
 CHECK_SQL = {
+    "component_defect_rate": MT.COMPONENT_DEFECT_RATE_SQL,
     "attach_sku_terms": PLS.ATTACH_SKU_TERMS_SQL,
     "parse_amounts": PLS.PARSE_AMOUNTS_SQL,
     "standardize_part_usage": PLS.STANDARDIZE_PART_USAGE_SQL,
