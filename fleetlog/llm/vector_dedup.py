@@ -4,8 +4,9 @@ Vectors are dealt to the shards of their nearest centres, several each, so that
 shard builds a flat graph whose edges lead to near vectors in different directions, and a vector's lists
 from all its shards are united. Each vector then looks for its neighbours in the shard of its nearest
 centre: a greedy search from the medoid and its own place finds the region, and the range is widened
-along edges until no closer vector turns up. Links are verified by exact cosine, and a brute-force
-audit of some vectors decides whether more overlap is needed.
+along edges until no closer vector turns up. Links are verified by exact cosine. An exact comparison of
+some vectors that have links decides whether shards must overlap more; where that does not suffice, all
+vectors are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.llm.components import connected_components
@@ -27,8 +28,12 @@ PASSING = 0.9
 SHARD_VECTORS, MAX_CENTRES, APART = 2000, 4096, 0.7
 #: A larger shard is searched in parts, each by all its vectors.
 PART_VECTORS = 4096
+#: Vectors in a part when all are compared, so that each is sent to fewer parts.
+COMPARED_VECTORS = 16384
 #: Shards of each vector at first, audited vectors, and the share of their links that must be found.
 OVERLAP, AUDITED, RECALL = 3, 256, 0.98
+#: Orders in which linked vectors are looked for to audit them, and how many neighbours in order are compared.
+ORDERS, WINDOW = 4, 512
 DEGREE, POOL, FAR, SPREAD, BEAM = 24, 48, 16, 1.2, 32
 
 
@@ -138,14 +143,17 @@ def _build(table: pa.Table) -> pa.Table:
                     names=["vec_id", "near"])
 
 
-def _search(table: pa.Table) -> pa.Table:
-    """Links of some vectors of a shard (queries) with those of one of its parts (the others)."""
+def _search(table: pa.Table, compare_all: bool) -> pa.Table:
+    """Links of some vectors of a shard (queries) with those of one of its parts (the others).
+
+    ``links`` counts rows with their copies, ``others`` different vectors. With ``compare_all`` no graph is used.
+    """
     asks = table["asks"].to_numpy()
     part, asking = table.filter(pa.array(~asks)), table.filter(pa.array(asks))
     ids, copies = part["vec_id"].to_numpy(), part["copies"].to_numpy()
     own = asking["vec_id"].to_numpy()
     if not len(ids) or not len(own):
-        return pa.table([pa.array([], pa.int64())] * 4, names=["vec_id", "links", "a", "b"])
+        return pa.table([pa.array([], pa.int64())] * 5, names=["vec_id", "links", "others", "a", "b"])
     order = np.argsort(ids)
     x = unit_vectors(part["data"].to_pylist())
 
@@ -161,20 +169,23 @@ def _search(table: pa.Table) -> pa.Table:
     home = places(own)
     starts = np.stack([np.full(len(own), medoid), np.where(home == medoid, len(ids), home)], 1)
     queries = unit_vectors(asking["data"].to_pylist())
-    links, group, edges = np.zeros(len(own), np.int64), np.arange(len(ids)), []
+    links, others, group, edges = np.zeros(len(own), np.int64), np.zeros(len(own), np.int64), np.arange(len(ids)), []
     for first in range(0, len(own), 64):
-        query, row = search(x, lists, queries[first:first + 64], starts[first:first + 64])
-        links[first:first + 64] = np.bincount(query, copies[row], min(64, len(own) - first))
+        some = slice(first, min(first + 64, len(own)))
+        query, row = (np.nonzero(queries[some] @ x.T >= COSINE) if compare_all
+                      else search(x, lists, queries[some], starts[some]))
+        links[some] = np.bincount(query, copies[row], some.stop - first)
+        others[some] = np.bincount(query, row != home[some][query], some.stop - first)
         sort = np.argsort(query, kind="stable")
         for q, rows in zip(np.unique(query).tolist(), np.split(row[sort], np.flatnonzero(np.diff(query[sort])) + 1)):
             tied, where = np.unique(group[rows], return_index=True)
             edges += [(int(own[first + q]), int(i)) for i in ids[rows[where]]]
             if len(tied) > 1:
                 group[np.isin(group, tied)] = tied[0]
-    counts = pa.table([pa.array(own), pa.array(links), pa.nulls(len(own), pa.int64()), pa.nulls(len(own), pa.int64())],
-                      names=["vec_id", "links", "a", "b"])
-    ties = pa.table([pa.nulls(len(edges), pa.int64())] * 2 + [pa.array([e[k] for e in edges], pa.int64()) for k in (0, 1)],
-                    names=["vec_id", "links", "a", "b"])
+    counts = pa.table([pa.array(own), pa.array(links), pa.array(others), *[pa.nulls(len(own), pa.int64())] * 2],
+                      names=["vec_id", "links", "others", "a", "b"])
+    ties = pa.table([pa.nulls(len(edges), pa.int64())] * 3 + [pa.array([e[k] for e in edges], pa.int64()) for k in (0, 1)],
+                    names=["vec_id", "links", "others", "a", "b"])
     return pa.concat_tables([counts, ties])
 
 
@@ -189,7 +200,7 @@ def choose_centres(distinct: DataFrame) -> np.ndarray:
     return np.array(kept)
 
 
-def _shards(distinct: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
+def _shards(distinct: DataFrame, centres: np.ndarray, overlap: int, part_vectors: int) -> DataFrame:
     """Every vector once for each of its ``overlap`` nearest centres; ``home`` marks the nearest."""
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
     overlap = min(overlap, len(centres))
@@ -204,41 +215,92 @@ def _shards(distinct: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame
                         np.full(batch.num_rows, k == 0))], names=[*batch.schema.names, "shard", "home"])
 
     dealt = distinct.mapInArrow(deal, "vec_id long, data binary, copies long, shard long, home boolean")
-    parts = dealt.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / PART_VECTORS).alias("parts"))  # a row for each centre
+    parts = dealt.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / part_vectors).alias("parts"))  # a row for each centre
     return dealt.join(F.broadcast(parts), "shard").withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")))
 
 
 def _find_links(distinct: DataFrame, centres: np.ndarray, overlap: int) -> DataFrame:
-    dealt = staged(_shards(distinct, centres, overlap), "vector_shards")
+    """Links that the graphs of shards lead to."""
+    dealt = staged(_shards(distinct, centres, overlap, PART_VECTORS), "vector_shards")
     lists = dealt.select("shard", "part", "vec_id", "data").groupBy("shard", "part").applyInArrow(
         _build, "vec_id long, near array<long>")
     united = lists.groupBy("vec_id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    return _search_parts(dealt.join(united, "vec_id"), dealt, compare_all=False)
+
+
+def _compare_all(distinct: DataFrame, centres: np.ndarray) -> DataFrame:
+    """All links: every vector is compared with every other one, which takes time with the square of their number."""
+    dealt = staged(_shards(distinct, centres[:1], 1, COMPARED_VECTORS), "vector_shards")
+    return _search_parts(dealt.withColumn("near", F.array().cast("array<long>")), dealt, compare_all=True)
+
+
+def _search_parts(listed: DataFrame, dealt: DataFrame, compare_all: bool) -> DataFrame:
+    """Search every part of a shard (``listed``) for the links of the vectors at home in the shard."""
     every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    searched = dealt.join(united, "vec_id").select("shard", "part", every_part.alias("of"), "vec_id", "data", "copies",
+    searched = listed.select("shard", "part", every_part.alias("of"), "vec_id", "data", "copies",
                                                    "near", F.lit(False).alias("asks"))
     asking = dealt.filter("home").select("shard", every_part.alias("part"), F.col("part").alias("of"), "vec_id", "data",
                                          "copies", F.array().cast("array<long>").alias("near"), F.lit(True).alias("asks"))
     return staged(searched.unionByName(asking).groupBy("shard", "part", "of").applyInArrow(
-        _search, "vec_id long, links long, a long, b long"), "vector_links")
+        lambda table: _search(table, compare_all), "vec_id long, links long, others long, a long, b long"), "vector_links")
+
 
+def linked_sample(distinct: DataFrame) -> list[Row]:
+    """Up to ``AUDITED`` vectors (vec_id, data) that are linked with another one, found without the graph.
 
-def audit_recall(distinct: DataFrame, links: DataFrame) -> float:
-    """Share of the links of up to ``AUDITED`` vectors, drawn by hash, that the search has found."""
-    sample = distinct.select("vec_id", "data").orderBy(F.xxhash64("vec_id", F.lit(1))).limit(AUDITED).collect()
+    Vectors are sorted by the sides of random planes they lie on, which brings linked ones together, and
+    neighbours in order are compared. Other planes follow until enough vectors are found.
+    """
+    first = distinct.select("data").first()
+    found: dict[int, Row] = {}
+    for seed in range(ORDERS if first else 0):
+        planes = np.random.default_rng(seed).normal(size=(len(first.data) // 4, 62))
+
+        def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    above = unit_vectors(batch["data"].to_pylist()) @ planes > 0
+                    yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(above @ (1 << np.arange(62)))],
+                                                     names=["vec_id", "data", "sides"])
+
+        def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for start in range(0, batch.num_rows, WINDOW):
+                    some = batch.slice(start, WINDOW)
+                    x = unit_vectors(some["data"].to_pylist())
+                    yield some.filter(pa.array((x @ x.T >= COSINE).sum(1) > 1))
+
+        ordered = distinct.select("vec_id", "data").mapInArrow(sides, "vec_id long, data binary, sides long").orderBy("sides", "vec_id")
+        sample = (ordered.select("vec_id", "data").mapInArrow(linked, "vec_id long, data binary")
+                  .orderBy(F.xxhash64("vec_id", F.lit(1))).limit(AUDITED).collect())
+        found |= {r.vec_id: r for r in sample}
+        if len(found) >= AUDITED:
+            break
+    return list(found.values())[:AUDITED]
+
+
+def audit_recall(distinct: DataFrame, links: DataFrame, sample: list[Row]) -> float:
+    """Share of the links of the vectors in ``sample`` with different vectors that the search has found.
+
+    It is taken over all links and as a vector's average, and the smaller counts: neither a large group
+    nor many small ones can hide what the others lose.
+    """
     if not sample:
         return 1.0
-    ids = [r.vec_id for r in sample]
+    ids = np.array([r.vec_id for r in sample])
     queries = distinct.sparkSession.sparkContext.broadcast(unit_vectors([bytes(r.data) for r in sample]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 linked = unit_vectors(batch["data"].to_pylist()) @ queries.value.T >= COSINE
-                yield pa.RecordBatch.from_arrays([pa.array([int(batch["copies"].to_numpy() @ linked.sum(1))])], names=["n"])
+                linked &= batch["vec_id"].to_numpy()[:, None] != ids
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(linked.sum(0))], names=["vec_id", "n"])
 
-    true = distinct.mapInArrow(compare, "n long").agg(F.sum("n")).first()[0]
-    found = links.filter(F.col("vec_id").isin(ids)).agg(F.sum("links")).first()[0]
-    return found / true
+    true = distinct.select("vec_id", "data").mapInArrow(compare, "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
+    found = links.filter(F.col("vec_id").isin(ids.tolist())).groupBy("vec_id").agg(F.sum("others").alias("found"))
+    share = F.coalesce("found", F.lit(0))
+    return true.join(found, "vec_id", "left").agg(F.least(F.sum(share) / F.sum("n"), F.avg(share / F.col("n")))).first()[0]
 
 
 def near_vector_groups(vectors: DataFrame) -> DataFrame:
@@ -264,10 +326,13 @@ def near_vector_groups(vectors: DataFrame) -> DataFrame:
     distinct = staged(packed.filter("data is not null and vec_id is not null").groupBy("data").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).select("vec_id", "data", "copies"), "distinct_vectors")
     centres = choose_centres(distinct)
-    overlap = OVERLAP
+    sample, overlap = linked_sample(distinct), OVERLAP
     links = _find_links(distinct, centres, overlap)
-    while audit_recall(distinct, links) < RECALL and overlap < len(centres):
+    while audit_recall(distinct, links, sample) < RECALL:
         overlap *= 2
+        if overlap >= len(centres):
+            links = _compare_all(distinct, centres)
+            break
         links = _find_links(distinct, centres, overlap)
 
     groups = connected_components(links.filter("a is not null").select("a", "b"))

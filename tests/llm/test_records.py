@@ -3,6 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from fleetlog.llm import vector_dedup
 from fleetlog.llm.chat import PART, format_conversations, read_back
 from fleetlog.llm.url_filter import Rule, judge_urls
 from fleetlog.llm.vector_dedup import near_vector_groups
@@ -46,3 +47,19 @@ def test_vector_groups(spark):
     assert {found[i].component_id for i in range(160, 165)} == {1}
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_vector_groups(empty).count() == 0
+
+
+def test_rare_links_over_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "SHARD_VECTORS", 40)
+    draw = np.random.default_rng(8)
+    x = draw.normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = draw.normal(size=(300, 64))
+    aside -= (aside * x[:300]).sum(1, keepdims=True) * x[:300]
+    x[300:600] = 0.955 * x[:300] + (1 - 0.955 ** 2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    assert near_vector_groups(vectors).agg(F.sum("n_links")).first()[0] >= 0.98 * 600
+    # Where no graph finds the links, all vectors are compared.
+    monkeypatch.setattr(vector_dedup, "_find_links", lambda distinct, *_: distinct.selectExpr(
+        "vec_id", "copies as links", "0L as others", "null as a", "null as b"))
+    assert near_vector_groups(vectors).agg(F.sum("n_links")).first()[0] == 600
