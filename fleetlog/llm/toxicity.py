@@ -22,8 +22,8 @@ from fleetlog.llm.words import IS_SPACE, LOWER, Block, mix, text_blocks
 
 ORDER, BACKOFF_ORDER = 4, 2
 DISCOUNT = 0.75
-#: Size of the tables that every scoring task holds; of sequences that share a slot the most frequent one counts.
-SLOTS = 1 << 21
+#: Sequences whose ratios a scoring task holds at once; more are taken in several passes over the texts.
+TABLE_SEQUENCES = 1 << 23
 #: Distinct sequences that a counting task gathers before it hands them on.
 PENDING = 1 << 22
 _FOLDED = np.where(IS_SPACE, 32, LOWER).astype(np.uint64)
@@ -43,8 +43,40 @@ def sequences(block: Block) -> np.ndarray:
     return out
 
 
-def slots(keys: np.ndarray) -> np.ndarray:
-    return (mix(keys) & np.uint64(SLOTS - 1)).astype(np.int64)
+class RatioTable:
+    """Ratios by key (of 32 bits), found by hash; a key whose place is taken stands in the next free one."""
+
+    EMPTY = np.uint32(0xFFFFFFFF)  # no text in UTF-8 holds these bytes
+
+    def __init__(self, keys: np.ndarray, ratios: np.ndarray):
+        size = 1 << (2 * len(keys)).bit_length()
+        self.keys, self.ratios = np.full(size, self.EMPTY), np.full(size, np.nan, np.float32)
+        place = self._places(keys)
+        while len(keys):
+            free = self.keys[place] == self.EMPTY
+            self.keys[place[free]] = keys[free]
+            placed = self.keys[place] == keys
+            self.ratios[place[placed]] = ratios[placed]
+            keys, ratios, place = keys[~placed], ratios[~placed], (place[~placed] + 1) % size
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (mix(keys.astype(np.uint64)) & np.uint64(len(self.keys) - 1)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The ratio of each key, NaN for those that the table doesn't have."""
+        place = self._places(keys)
+        stored = self.keys[place]
+        out = self.ratios[place]
+        other = np.flatnonzero(stored != keys)
+        out[other] = np.nan
+        other = other[stored[other] != self.EMPTY]
+        while len(other):
+            place[other] = (place[other] + 1) % len(self.keys)
+            stored = self.keys[place[other]]
+            same = stored == keys[other]
+            out[other[same]] = self.ratios[place[other[same]]]
+            other = other[~same & (stored != self.EMPTY)]
+        return out
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +111,7 @@ def _backoff(count: str, kinds: str) -> Column:
 def sequence_ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Log ratio (toxic over ordinary) of each sequence that was seen, and of unseen ones in each seen context.
 
-    ``counts`` has seq, ordinary and toxic. Both results have key, ratio and weight (how often it was seen).
+    ``counts`` has seq, ordinary and toxic. Both results have key, ratio and context.
     """
     last = F.col("seq").bitwiseAND((1 << 8 * BACKOFF_ORDER) - 1)
     counts = counts.withColumn("context", F.shiftright("seq", 8)).withColumn("last", last)
@@ -96,29 +128,19 @@ def sequence_ratios(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
         own = F.greatest(F.col(kind) - DISCOUNT, F.lit(0.0)) / F.greatest(F.col(f"{kind}_all"), F.lit(1))
         return own + _backoff(f"{kind}_all", f"{kind}_kinds") * F.col("shared")
 
-    def table(rows: DataFrame, key: str, ratio: Column, weight: Column) -> DataFrame:
-        return rows.select(F.col(key).alias("key"), ratio.cast("float").alias("ratio"), weight.alias("weight"))
+    def table(rows: DataFrame, key: str, ratio: Column) -> DataFrame:
+        return rows.select(F.col(key).alias("key"), ratio.cast("float").alias("ratio"), "context")
 
     seen = table(counts.join(contexts, "context").join(shared, "last"), "seq",
-                 F.log(likelihood("toxic") / likelihood("ordinary")), F.col("ordinary") + F.col("toxic"))
-    unseen = table(contexts, "context", F.log(_backoff("toxic_all", "toxic_kinds") / _backoff("ordinary_all", "ordinary_kinds")),
-                   F.col("ordinary_all") + F.col("toxic_all"))
+                 F.log(likelihood("toxic") / likelihood("ordinary")))
+    unseen = table(contexts, "context", F.log(_backoff("toxic_all", "toxic_kinds") / _backoff("ordinary_all", "ordinary_kinds")))
     return seen, unseen
 
 
-def _slot_table(rows: DataFrame) -> np.ndarray:
-    """Ratios by slot, NaN where no sequence falls; at most ``SLOTS`` rows reach the driver."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch["key"].to_numpy().astype(np.uint64)
-            yield pa.RecordBatch.from_arrays([pa.array(slots(keys)), batch["ratio"], batch["weight"]],
-                                             names=["slot", "ratio", "weight"])
-
-    placed = rows.mapInArrow(place, "slot long, ratio float, weight long")
-    best = placed.groupBy("slot").agg(F.max(F.struct("weight", "ratio"))["ratio"].alias("ratio")).toArrow()
-    out = np.full(SLOTS, np.nan, np.float32)
-    out[best["slot"].to_numpy()] = best["ratio"].to_numpy()
-    return out
+def _ratio_table(rows: DataFrame, part: int, parts: int) -> RatioTable:
+    """Ratios of one part of the contexts."""
+    rows = rows.filter(F.pmod(F.xxhash64("context"), F.lit(parts)) == part).select("key", "ratio").toArrow()
+    return RatioTable(rows["key"].to_numpy().astype(np.uint32), rows["ratio"].to_numpy())
 
 
 def _fit_logistic(ratio: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -149,22 +171,29 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int
     texts = docs.filter(counted).join(labels.filter(counted), "doc_id").select("text", F.col("label").cast("long"))
     counts = staged(texts.mapInArrow(_count, "seq long, ordinary long, toxic long").groupBy("seq")
                     .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "sequence_counts")
-    tables = spark.sparkContext.broadcast([_slot_table(t) for t in sequence_ratios(counts)])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, unseen = tables.value
-        for batch in batches:
-            mean = np.zeros(batch.num_rows)
-            for block in text_blocks(batch["text"]):
-                keys = sequences(block)
-                ratio = seen[slots(keys)]
-                new = np.flatnonzero(np.isnan(ratio))
-                ratio[new] = np.nan_to_num(unseen[slots(keys[new] >> np.uint64(8))])
-                total = np.concatenate([[0.0], np.cumsum(ratio, dtype=np.float64)])
-                mean[block.rows] = np.diff(total[block.offsets]) / np.maximum(np.diff(block.offsets), 1)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(mean)], names=["doc_id", "ratio"])
-
-    ratios = staged(docs.mapInArrow(compare, "doc_id long, ratio double"), "toxicity_ratios")
+    parts = max(1, -(-counts.count() // TABLE_SEQUENCES))
+    ratios = docs.withColumn("ratio", F.lit(0.0))
+    for part in range(parts):
+        tables = spark.sparkContext.broadcast([_ratio_table(t, part, parts) for t in sequence_ratios(counts)])
+        columns = {"doc_id": "long", "text": "string", "ratio": "double"}
+        if part == parts - 1:
+            del columns["text"]
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen, unseen = tables.value
+            for batch in batches:
+                mean = batch["ratio"].to_numpy().copy()
+                for block in text_blocks(batch["text"]):
+                    keys = sequences(block).astype(np.uint32)
+                    ratio = seen.find(keys)
+                    new = np.flatnonzero(np.isnan(ratio))
+                    ratio[new] = np.nan_to_num(unseen.find(keys[new] >> np.uint32(8)))
+                    total = np.concatenate([[0.0], np.cumsum(ratio, dtype=np.float64)])
+                    mean[block.rows] += np.diff(total[block.offsets]) / np.maximum(np.diff(block.offsets), 1)
+                batch = batch.set_column(batch.schema.get_field_index("ratio"), "ratio", pa.array(mean))
+                yield batch.select(list(columns))
+
+        ratios = staged(ratios.mapInArrow(add, ", ".join(map(" ".join, columns.items()))), "toxicity_ratios")
     step = 1e-3
     known = (ratios.join(labels.filter(held_out(F.col("doc_id"), folds, tuning)), "doc_id")
              .groupBy(F.round(F.col("ratio") / step).alias("place"), "label").count().toPandas())

@@ -4,11 +4,14 @@ import hashlib
 import random
 import re
 import string
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlog.llm import toxicity
 from fleetlog.llm.encoding import decode_documents, encode_documents, load
 from fleetlog.llm.exact_dedup import drop_duplicates, duplicate_groups
 from fleetlog.llm.minhash import near_duplicate_groups
@@ -128,6 +131,41 @@ def test_classifiers_on_held_out_texts(spark, score, label):
     assert sum(r.predicted == r.doc_id % 2 for r in tested) >= 0.95 * len(tested)
 
 
+def test_toxicity_follows_exact_likelihoods(spark, monkeypatch):
+    # Made-up texts of random letters, so that most sequences are rare; class 1 uses some letters more.
+    draw = random.Random(4)
+    texts = ["".join(draw.choices(string.ascii_lowercase, [1 + i % 2 * (k < 5) * 0.2 for k in range(26)], k=400)) for i in range(500)]
+    fold = [zlib.crc32(str(i).encode()) % 5 for i in range(500)]
+    grams = [[("   " + text)[k:k + 4] for k in range(len(text))] for text in texts]
+    counts = [Counter(g for i, own in enumerate(grams) if 0 < fold[i] < 4 and i % 2 == label for g in own) for label in (0, 1)]
+    totals, kinds = [Counter(), Counter()], [Counter(g[:3] for g in c) for c in counts]
+    for total, count in zip(totals, counts):
+        for g, n in count.items():
+            total[g[:3]] += n
+    seen = counts[0].keys() | counts[1].keys()
+    pairs, firsts = Counter(g[2:] for g in seen), Counter(g[2] for g in seen)
+
+    def ratio(g: str) -> float:
+        c = g[:3]
+        backoff = [0.75 * k[c] / t[c] if t[c] else 1.0 for k, t in zip(kinds, totals)]
+        if g not in seen:
+            return np.log(backoff[1] / backoff[0])
+        shared = (pairs[g[2:]] + 0.1) / (firsts[g[2]] + 25.6)
+        ordinary, toxic = (max(n[g] - 0.75, 0) / max(t[c], 1) + b * shared for n, t, b in zip(counts, totals, backoff))
+        return np.log(toxic / ordinary)
+
+    expected = np.array([np.mean([ratio(g) for g in own]) for own in grams])
+    docs = spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], SCHEMA)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(500)], "doc_id long, toxic int")
+    for size in (1 << 23, 50_000):
+        monkeypatch.setattr(toxicity, "TABLE_SEQUENCES", size, raising=False)
+        score = np.array([r.score for r in score_toxicity(docs, labels).orderBy("doc_id").collect()])
+        tested = [i for i in range(500) if fold[i] in (0, 4)]
+        logit = np.log(score[tested] / (1 - score[tested]))
+        line = np.polyfit(expected[tested], logit, 1)
+        assert np.abs(np.polyval(line, expected[tested]) - logit).max() < 1e-3 * np.ptp(logit)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
