@@ -3,7 +3,8 @@
 Every source gets a share of the corpus's words by its weight, at most ``MAX_EPOCHS`` times its own
 size. A source is first repeated whole as often as its target allows; the rest of the target is
 filled by weighted sampling without replacement: each document draws a key ``u ** (1 / quality)``
-from a hash of its id and those with the largest keys are taken until the word budget is spent.
+from a hash of its id and those with the largest keys are taken until the word budget is spent. A
+document longer than what is left of the budget is passed over.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from fleetlog.llm.staging import staged
+
 #: A source's documents are read at most so many times.
 MAX_EPOCHS = 3
 #: Key ranges that each source's sample is summed in, so that no source is sorted in one task.
@@ -47,19 +50,40 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_e
 
 
 def _take_in_key_order(rows: DataFrame) -> DataFrame:
-    """Flag as ``_taken`` the rows of each source that fit in ``_budget`` when summed in key order.
+    """Flag as ``_taken`` also the ``_open`` rows of each source that fit in ``_gap`` when summed in key order.
 
     Sums of key slices place each slice in its source, so only slices are ordered, never a source.
     """
-    slices = rows.groupBy("source", "_slice").agg(F.sum("size").alias("_slice_size"))
+    size = F.when(F.col("_open"), F.col("size")).otherwise(0)
+    slices = rows.groupBy("source", "_slice").agg(F.sum(size).alias("_slice_size"))
     earlier = Window.partitionBy("source").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(F.col("source").alias("_source"), F.col("_slice").alias("_s"),
                            F.coalesce(F.sum("_slice_size").over(earlier), F.lit(0)).alias("_start"))
     rows = rows.join(slices, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slice") == F.col("_s")))
     inside = Window.partitionBy("_source", "_s").orderBy(F.desc("_key"), "doc_id", "size").rowsBetween(
         Window.unboundedPreceding, 0)
-    fits = F.col("_start") + F.sum("size").over(inside) <= F.col("_budget")
-    return rows.withColumn("_taken", fits).drop("_source", "_s", "_start")
+    fits = F.col("_open") & (F.col("_start") + F.sum(size).over(inside) <= F.col("_gap"))
+    return rows.withColumn("_taken", F.col("_taken") | fits).drop("_source", "_s", "_start", "_open", "_gap")
+
+
+def _with_gap(rows: DataFrame) -> DataFrame:
+    """Add ``_gap``, what the taken rows leave of their source's budget, and ``_typical``, its mean document size."""
+    size = F.col("size")
+    spent = rows.groupBy(F.col("source").alias("_of")).agg(
+        F.coalesce(F.sum(F.when(F.col("_taken"), size)), F.lit(0)).alias("_spent"), F.avg(F.when(size > 0, size)).alias("_typical"))
+    rows = rows.join(spent, F.col("source").eqNullSafe(F.col("_of")))
+    return rows.withColumn("_gap", F.col("_budget") - F.col("_spent")).drop("_of", "_spent")
+
+
+def _fill_budgets(rows: DataFrame) -> DataFrame:
+    """Take rows in key order, passing over those that no longer fit, until each gap is below a typical document."""
+    rows = rows.withColumn("_taken", F.lit(False)).withColumn("_open", F.lit(True)).withColumn("_gap", F.col("_budget"))
+    while True:
+        rows = _with_gap(staged(_take_in_key_order(rows), "mix"))
+        fits = ~F.col("_taken") & F.col("size").between(1, F.col("_gap")) & (F.col("_gap") >= F.col("_typical"))
+        if rows.filter(fits).isEmpty():
+            return rows
+        rows = rows.withColumn("_open", F.coalesce(fits, F.lit(False))).drop("_typical")
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epochs: int = MAX_EPOCHS,
@@ -82,11 +106,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), max_epoch
     targets = targets.withColumn("_budget", F.col("target") - F.col("_epochs") * F.col("source_size"))
     targets = targets.withColumnRenamed("source", "_of")
     rows = rows.join(targets, F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
-    rows = _take_in_key_order(rows)
-    # The document that no longer fitted leaves a gap; the one left out that comes nearest to it is added.
-    spent = rows.groupBy("source").agg(F.coalesce(F.sum(F.when(F.col("_taken"), F.col("size"))), F.lit(0)).alias("_spent"))
-    rows = rows.join(spent.withColumnRenamed("source", "_of"), F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
-    gap = F.col("_budget") - F.col("_spent")
+    rows = _fill_budgets(rows)
+    # Of the documents left out, the one that comes nearest to the remaining gap is added.
+    gap = F.col("_gap")
     rows = rows.withColumn("_choice", F.when(~F.col("_taken") & (F.abs(gap - F.col("size")) < gap), F.struct(
         F.abs(gap - F.col("size")).alias("miss"), "_key", "doc_id")))
     last = rows.groupBy("source").agg(F.min("_choice").alias("_last")).withColumnRenamed("source", "_of")

@@ -105,6 +105,12 @@ def test_mix_meets_targets(spark, docs):
         assert abs(sum(r.taken for r in own) - target) <= max(r["size"] for r in own)
 
 
+def test_long_document_at_the_cut_leaves_no_gap(spark):
+    rows = [(1000 * s + i, "a " * (2000 if i == 0 else 10), f"s{s:02}") for s in range(30) for i in range(301)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA)).groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"))
+    assert max(abs(r.taken - r.target) for r in mixed.collect()) <= 10
+
+
 def test_encoding_round_trip(spark, docs):
     found = decode_documents(encode_documents(docs)).collect()
     assert {r.doc_id: bytes(r.decoded) for r in found} == {i: (text or "").encode() for i, text, _ in corpus()}
