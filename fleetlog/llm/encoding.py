@@ -84,13 +84,12 @@ class ByteBpe:
         """The bytes that the ids stand for; a character may be split over several tokens."""
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
 
-    def character_offsets(self, ids: np.ndarray) -> list[tuple[int, int]]:
+    def character_offsets(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and past-the-end character of each token; tokens that share a character both span it."""
         data = np.frombuffer(self.decode(ids), np.uint8)
-        character = np.cumsum((data & 0xC0) != 0x80)  # of each byte, from 1
-        ends = np.cumsum([len(self.token_bytes[i]) for i in ids.tolist()], dtype=np.int64)
-        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-        return [(int(character[s]) - 1, int(character[e - 1])) for s, e in zip(starts, ends)]
+        character = np.cumsum((data & 0xC0) != 0x80, dtype=np.int32)  # of each byte, from 1
+        ends = np.cumsum(self.token_sizes[ids])
+        return character[ends - self.token_sizes[ids]] - 1, character[ends - 1]
 
 
 @cache
@@ -111,9 +110,10 @@ def _slices(batch: pa.RecordBatch, characters: int = 1 << 22) -> Iterator[pa.Rec
         yield batch.slice(start)
 
 
-def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_offsets: bool = False) -> DataFrame:
     """``input_ids`` (array of int) of every row of ``docs`` (doc_id, text); a null text has none.
 
+    ``with_offsets`` adds ``offsets``, the first (``start``) and past-the-end character (``end``) of each token.
     ``tokenizer_dir`` is a folder that every executor has; by default the environment's TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
@@ -124,10 +124,15 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
                 ids = load(folder).encode([t or "" for t in part["text"].to_pylist()])
                 offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.ListArray.from_arrays(offsets, values)],
-                                                 names=["doc_id", "input_ids"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, input_ids array<int>")
+                columns = {"doc_id": part["doc_id"], "input_ids": pa.ListArray.from_arrays(offsets, values)}
+                if with_offsets:
+                    spans = [load(folder).character_offsets(np.frombuffer(x, "<u4")) for x in ids]
+                    spans = pa.StructArray.from_arrays([pa.array(np.concatenate(side)) for side in zip(*spans)], names=["start", "end"])
+                    columns["offsets"] = pa.ListArray.from_arrays(offsets, spans)
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc_id long, input_ids array<int>" + ", offsets array<struct<start: int, end: int>>" * with_offsets
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

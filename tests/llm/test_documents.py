@@ -1,6 +1,7 @@
 """Text operators against brute-force versions on small made-up rows."""
 
 import hashlib
+import os
 import random
 import re
 import string
@@ -116,9 +117,23 @@ def test_encoding_round_trip(spark, docs):
     assert {r.doc_id: bytes(r.decoded) for r in found} == {i: (text or "").encode() for i, text, _ in corpus()}
 
 
-def test_pieces_encode_like_whole_texts():
-    import os
+def test_offsets_of_split_characters(spark):
+    texts = ["", "plain words", "é 😀😀 ꙮx", "𓀀a\n  𓀁", None]
+    encoded = encode_documents(spark.createDataFrame([(i, text, None) for i, text in enumerate(texts)], SCHEMA), with_offsets=True)
+    bpe, shared = load(os.environ["TOKENIZER_DIR"]), 0
+    for row in encoded.collect():
+        characters = [k for k, c in enumerate(texts[row.doc_id] or "") for _ in c.encode()]
+        expected, at = [], 0
+        for i in row.input_ids:
+            own = characters[at:at + len(bpe.token_bytes[i])]
+            expected.append((own[0], own[-1] + 1))
+            at += len(own)
+        assert [tuple(span) for span in row.offsets] == expected and at == len(characters)
+        shared += sum(a[1] > b[0] for a, b in zip(expected, expected[1:]))
+    assert shared
+
 
+def test_pieces_encode_like_whole_texts():
     bpe, draw = load(os.environ["TOKENIZER_DIR"]), random.Random(2)
     texts = ["".join(draw.choices([" ", " ", "\n", "\xa0", "a", "B", "é", "'s", "12", "!", "<|endoftext|>", "😀"], k=12)) for _ in range(2000)]
     whole = [e.ids for e in bpe.tokenizer.encode_batch(texts, add_special_tokens=False)]
