@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm.encoding import encode_documents
+from fleetlog.llm.encoding import decode_documents, encode_documents
 from fleetlog.llm.exact_dedup import drop_duplicates
 from fleetlog.llm.minhash import near_duplicate_groups
 from fleetlog.llm.mixing import mix_sources
@@ -47,8 +47,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document."""
-    return encode_documents(docs)
+    """Token ids of every document, and the text that they decode to."""
+    decoded = decode_documents(encode_documents(docs), with_ids=True)
+    return decoded.select("doc_id", "input_ids", F.col("decoded").cast("string").alias("decoded"))
 
 
 STAGES = [

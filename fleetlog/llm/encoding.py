@@ -135,20 +135,25 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_off
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
 
 
-def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit integers) and ``decoded`` bytes of every row."""
+def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit integers) and ``decoded`` bytes of every row.
+
+    ``with_ids`` keeps ``input_ids`` beside them.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = [x.values.to_numpy() for x in batch["input_ids"]]
+            kept = [batch["input_ids"]] * with_ids
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()),
                  pa.array([sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids], pa.string()),
-                 pa.array([load(folder).decode(x) for x in ids], pa.binary())],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded"])
+                 pa.array([load(folder).decode(x) for x in ids], pa.binary()), *kept],
+                names=["doc_id", "n_tokens", "ids_sha256", "decoded", *["input_ids"] * with_ids])
 
-    return encoded.mapInArrow(decode, "doc_id long, n_tokens long, ids_sha256 string, decoded binary")
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded binary" + ", input_ids array<int>" * with_ids
+    return encoded.mapInArrow(decode, schema)
 
 
 def encoded_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

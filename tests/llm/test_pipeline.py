@@ -33,4 +33,6 @@ def test_stages_keep_columns_and_rows_without_id(spark, scratch):
         assert {r.doc_id for r in docs.select("doc_id").collect()} <= {r.doc_id for r in before.select("doc_id").collect()}
         if name == "near_dedup":
             assert sorted(r.doc_id or 0 for r in docs.collect()) == [0, *range(1, 200, 2)]
-    assert corpus_pipeline.STAGES[-1][1](spark, docs, scratch).count() == docs.count() > 0
+    encoded = corpus_pipeline.STAGES[-1][1](spark, docs, scratch).collect()
+    assert len(encoded) == docs.count() > 0 and all(r.input_ids for r in encoded)
+    assert sorted(r.decoded for r in encoded) == sorted(r.text for r in docs.collect())
