@@ -168,7 +168,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int
     tuning = (fold - 1) % folds
     labels = labels.select("doc_id", F.col("toxic").alias("label")).filter(F.col("label").isin(0, 1))
     counted = ~held_out(F.col("doc_id"), folds, fold) & ~held_out(F.col("doc_id"), folds, tuning)
-    texts = docs.filter(counted).join(labels.filter(counted), "doc_id").select("text", F.col("label").cast("long"))
+    # Labels grow with the corpus, so they are joined in the way that holds at any size.
+    texts = docs.filter(counted).join(labels.filter(counted).hint("merge"), "doc_id").select("text", F.col("label").cast("long"))
     counts = staged(texts.mapInArrow(_count, "seq long, ordinary long, toxic long").groupBy("seq")
                     .agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")), "sequence_counts")
     parts = max(1, -(-counts.count() // TABLE_SEQUENCES))
