@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.llm.components import connected_components
-from fleetlog.llm.staging import staged
+from fleetlog.llm.staging import only_likely, staged
 from fleetlog.llm.words import Block, mix, prefix_hashes, span_hashes, text_blocks, word_hashes
 
 SHINGLE = 5
@@ -201,7 +201,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # A cluster of several blocks is compared as pairs of blocks; a set goes to each pair that holds its block.
     sizes = clusters.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("blocks"))
     members = clusters.join(sizes, "component").select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"), "blocks")
-    sets = docs.join(members, "doc_id").mapInArrow(_to_sets, "doc_id long, cluster long, blocks long, shingles binary")
+    near_others = only_likely(docs, members, "doc_id")  # most texts aren't, and stay where they are
+    sets = near_others.join(members, "doc_id").mapInArrow(_to_sets, "doc_id long, cluster long, blocks long, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     pairs = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = pairs.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
