@@ -16,7 +16,7 @@ from ..functions.numbers import MONEY, parse_decimal_amount, parse_rupiah
 from ..functions.text import empty_to_null, strip_ws, upper_key
 from ..operators import usage as U
 from ..operators.assets import assets_by_compact_plate
-from ..session import list_names, path_exists
+from ..sources.snapshots import current_snapshot
 from ..sources.tables import Tables
 
 UNIT_LOG_COLUMNS = [
@@ -79,11 +79,7 @@ STORED_LOGS = "unit_log"
 
 def stored_log_path(spark: SparkSession, data_dir: str) -> str | None:
     """The newest unit log that was written to its end, if any."""
-    root = os.path.join(data_dir, STORED_LOGS)
-    for name in sorted(list_names(spark, root), reverse=True):
-        if path_exists(spark, os.path.join(root, name, "_SUCCESS")):
-            return os.path.join(root, name)
-    return None
+    return current_snapshot(spark, os.path.join(data_dir, STORED_LOGS), "log")
 
 
 def unit_log_table(spark: SparkSession, data_dir: str, with_delivery_date: bool = False) -> DataFrame:

@@ -26,6 +26,7 @@ from ..operators.rules import collect_rules, first_match, valid_pattern
 from ..operators.sequence import Scan, ordered_scan_nullable
 from ..operators.similarity import best_similar
 from ..session import cut_lineage
+from ..sources.form_sheets import read_form_sheets
 from ..sources.tables import Tables
 
 FALLBACK_MECHANIC_ID = "MEC-0000"
@@ -343,6 +344,12 @@ def assign_ids(visits: DataFrame, epoch: str = ORDER_EPOCH, stored_ids: DataFram
 # ================================================================== jobs
 
 
+def visits_from_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """All rows of the form sheets in ``folder`` in the one visit layout, with the parts named on each form as a comma list."""
+    visits = FM.conform_forms(read_form_sheets(spark, folder)[0])
+    return visits.withColumn("part_list", FM.combined_part_list(F.col("part_cells"))).drop("part_cells")
+
+
 def conform_service_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight forms mapped to one visit layout."""
     return Visits(spark, data_dir).conformed

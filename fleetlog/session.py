@@ -104,6 +104,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
+def create_file(spark: SparkSession, path: str) -> None:
+    """An empty file at ``path``."""
+    fs, p = _file_system(spark, path)
+    fs.create(p).close()
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared checkpoint folder for an intermediate table."""
     root = checkpoint_root(spark)

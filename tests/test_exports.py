@@ -9,23 +9,43 @@ from fleetlog.operators.part_log_filter import PartLogFilter
 from fleetlog.plans import dashboard, exports
 from fleetlog.plans.tracking import tracking_state_upsert
 from fleetlog.plans.usage_upload import USAGE_COLUMNS, part_usage_upload
-from fleetlog.sources.tables import read_table, table_path
+from fleetlog.sources.snapshots import current_snapshot, finish, new_snapshot
+from fleetlog.sources.tables import read_table
 from tests.compare import spark_rows
 
 
-def test_usage_upload_appends_only_new_keys(spark, small_dir, scratch):
-    assets = read_table(spark, small_dir, "fleet_assets")
-    usage = read_table(spark, small_dir, "part_usage")
-    exports_dir = os.path.join(scratch, "exports")
-    usage.filter(F.col("uploaded_at") < "2025-01-01").write.parquet(os.path.join(exports_dir, "a"))
-    first = exports.upload_usage_exports(spark, os.path.join(exports_dir, "a"), None, assets, scratch)
-    usage.filter(F.col("uploaded_at") >= "2025-01-01").write.parquet(os.path.join(exports_dir, "b"))
-    second = exports.upload_usage_exports(spark, os.path.join(exports_dir, "b"), first, assets, scratch)
-    again = exports.upload_usage_exports(spark, os.path.join(exports_dir, "b"), second, assets, scratch)
-    n2, n3 = spark.read.parquet(second).count(), spark.read.parquet(again).count()
-    assert n2 == n3 == part_usage_upload(spark, small_dir).count()
-    times = [r.created_at for r in spark.read.parquet(again).select("created_at").collect()]
-    assert times == sorted(times)
+def test_two_usage_uploads_give_the_same_table_as_one(spark, odd_dir, scratch):
+    assets = read_table(spark, odd_dir, "fleet_assets")
+    usage = read_table(spark, odd_dir, "part_usage")
+    late, exports_dir = F.col("uploaded_at") >= "2025-01-01", os.path.join(scratch, "exports")
+    usage.filter(~late).write.parquet(os.path.join(exports_dir, "a"))
+    text = usage.filter(late).select(*(F.col(c).cast("string") for c in usage.columns))
+    text.write.csv(os.path.join(exports_dir, "b"), header=True, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False,
+                   ignoreTrailingWhiteSpace=False)
+    exports.upload_usage_exports(spark, os.path.join(exports_dir, "a"), assets, scratch)
+    for _ in range(2):  # a repeated upload changes nothing
+        path = exports.upload_usage_exports(spark, os.path.join(exports_dir, "b"), assets, scratch, text=True)
+        stored = spark.read.parquet(path)
+        assert current_snapshot(spark, scratch, "usage") == path
+        empty_as_null = lambda d: d.select(*(F.nullif(c, F.lit("")).alias(c) if kind == "string" else c for c, kind in d.dtypes))
+        expected = Counter(spark_rows(empty_as_null(part_usage_upload(spark, odd_dir))))
+        assert Counter(spark_rows(empty_as_null(stored.select(*USAGE_COLUMNS)))) == expected
+        rows = stored.select("created_at", "_metadata.file_name").collect()
+        times = [r.created_at for r in sorted(rows, key=lambda r: r.file_name)]
+        assert times == sorted(times)
+
+
+def test_readers_find_the_newest_finished_snapshot(spark, scratch):
+    assert current_snapshot(spark, scratch, "t") is None
+    first, second, third = (new_snapshot(scratch, name) for name in ("t", "t", "t-other"))
+    spark.range(1).write.parquet(os.path.join(first, "part"))
+    assert current_snapshot(spark, scratch, "t") is None
+    finish(spark, first)
+    spark.range(1).write.parquet(third)
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(second)  # as if stopped
+    assert current_snapshot(spark, scratch, "t") == first
+    finish(spark, second)
+    assert current_snapshot(spark, scratch, "t") == second
 
 
 def test_tracking_snapshot_equals_fold_of_all_changes(spark, small_dir, scratch):
