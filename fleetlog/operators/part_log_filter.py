@@ -9,10 +9,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ALL = "All"
+from ..sources.monthly import MONTH_COLUMN
 
-# First day of the month of created_at, by which a stored log is partitioned.
-MONTH_COLUMN = "created_month"
+ALL = "All"
 
 # Own service sites used by the location classes.
 OWN_SITES = ("Pool Cendana", "Pool Merbau", "Pool Kenari Timur", "Workshop Damar", "Workshop Jati Raya")

@@ -16,7 +16,7 @@ from ..functions.numbers import MONEY, parse_decimal_amount, parse_rupiah
 from ..functions.text import empty_to_null, strip_ws, upper_key
 from ..operators import usage as U
 from ..operators.assets import assets_by_compact_plate
-from ..sources.snapshots import current_snapshot
+from ..sources.monthly import read_months
 from ..sources.tables import Tables
 
 UNIT_LOG_COLUMNS = [
@@ -73,21 +73,15 @@ def unit_log_from(usage: DataFrame, assets: DataFrame, catalog: DataFrame,
     )
 
 
-# Folder beside the input tables with the stored unit logs, the newest last by name.
-STORED_LOGS = "unit_log"
-
-
-def stored_log_path(spark: SparkSession, data_dir: str) -> str | None:
-    """The newest unit log that was written to its end, if any."""
-    return current_snapshot(spark, os.path.join(data_dir, STORED_LOGS), "log")
+# Folder beside the input tables with the stored unit log.
+STORED_LOG = "unit_log"
 
 
 def unit_log_table(spark: SparkSession, data_dir: str, with_delivery_date: bool = False) -> DataFrame:
-    """The stored unit log, partitioned by month; built from the usage lines where none is stored."""
-    stored = stored_log_path(spark, data_dir)
-    if stored:
-        log = spark.read.parquet(stored)
-        return log if with_delivery_date else log.drop("delivery_date")
+    """The stored unit log, kept by month; built from the usage lines where none is stored."""
+    stored = read_months(spark, os.path.join(data_dir, STORED_LOG))
+    if stored is not None:
+        return stored if with_delivery_date else stored.drop("delivery_date")
     t = Tables(spark, data_dir)
     return unit_log_from(t.part_usage, t.fleet_assets, t.part_catalog, with_delivery_date)
 
