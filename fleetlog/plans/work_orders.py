@@ -41,8 +41,12 @@ LATE_SENTINEL = "9999-12-31 23:59:59"
 class Visits:
     """Intermediate frames of the work-order job for one data folder."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, completed_only: bool = False):
-        """``completed_only`` drops unfinished request-form rows before anything else (as a run does)."""
+    def __init__(self, spark: SparkSession, data_dir: str, completed_only: bool = False, staged: bool = True):
+        """``completed_only`` drops unfinished request-form rows before anything else (as a run does).
+
+        ``staged`` writes the few columns that many frames share to a checkpoint, which long jobs need.
+        """
+        self.staged = staged
         self.spark = spark
         self.t = Tables(spark, data_dir)
         self.completed_only = completed_only
@@ -56,25 +60,24 @@ class Visits:
         return FM.completed_request_filter(f) if self.completed_only else f
 
     @cached_property
-    def ingested(self) -> DataFrame:
-        """Form rows with parsed times and normal plate, materialised once (a checkpoint)."""
-        d = FM.with_parsed_times(self.forms)
-        d = d.withColumn("plate", normalize_plate(F.coalesce(F.col("plate_text"), F.col("plate_alt_text"))))
-        return cut_lineage(d)
-
-    @cached_property
-    def conformed(self) -> DataFrame:
-        return FM.conform_forms(self.ingested)
+    def parsed_times(self) -> DataFrame:
+        """source_row, form_code, created_at, completed_at."""
+        d = FM.with_parsed_times(self.forms.select("source_row", "form_code", "submitted_at", "service_date"))
+        return d.select("source_row", "form_code", "created_at", "completed_at")
 
     @cached_property
     def times(self) -> DataFrame:
-        """source_row, form_code, created_at, completed_at."""
-        return self.ingested.select("source_row", "form_code", "created_at", "completed_at")
+        """:attr:`parsed_times` for frames that read them several times; with ``staged`` they are computed once."""
+        return cut_lineage(self.parsed_times) if self.staged else self.parsed_times
 
     @cached_property
     def plates(self) -> DataFrame:
         """source_row, plate (normal form of plate_text, else plate_alt_text)."""
-        return self.ingested.select("source_row", "plate")
+        return self.forms.select("source_row", normalize_plate(F.coalesce("plate_text", "plate_alt_text")).alias("plate"))
+
+    @cached_property
+    def conformed(self) -> DataFrame:
+        return FM.conform_forms(self.forms)
 
     @cached_property
     def assets_norm(self) -> DataFrame:
@@ -87,8 +90,9 @@ class Visits:
                                     F.col("channel_text").alias("customer_type"),
                                     F.lit(True).alias("matched"))
         j = self.plates.join(a, "plate", "left")
-        return j.select("source_row", "plate", "vin", "engine_no", "color", "model", "customer_type",
-                        F.coalesce("matched", F.lit(False)).alias("matched"))
+        j = j.select("source_row", "plate", "vin", "engine_no", "color", "model", "customer_type",
+                     F.coalesce("matched", F.lit(False)).alias("matched"))
+        return cut_lineage(j) if self.staged else j
 
     @cached_property
     def fuzzy(self) -> DataFrame:
@@ -108,7 +112,7 @@ class Visits:
     def categories(self) -> DataFrame:
         """source_row, driver (trimmed name or null), driver_category (classified)."""
         name = strip_ws("driver_name")
-        return self.ingested.select("source_row", F.when(name != "", name).alias("driver"),
+        return self.forms.select("source_row", F.when(name != "", name).alias("driver"),
                                  driver_category("driver_category_text").alias("driver_category"))
 
     @cached_property
@@ -189,7 +193,7 @@ class Visits:
     @cached_property
     def readings(self) -> DataFrame:
         """source_row, plate, vin, created_at, odometer_raw, odometer_stage1."""
-        d = (self.ingested.select("source_row", parse_odometer("odometer_text").alias("odometer_raw"))
+        d = (self.forms.select("source_row", parse_odometer("odometer_text").alias("odometer_raw"))
              .join(self.enriched.select("source_row", "plate", "vin"), "source_row")
              .join(self.times.select("source_row", "created_at"), "source_row"))
         return estimate_zero_readings(d, "plate", "created_at", "odometer_raw", "odometer_stage1")
@@ -274,7 +278,7 @@ class Visits:
 
     def customer_names(self, defaults: Sequence[tuple[str, str]] = DEFAULT_DRIVER_NAMES,
                        fallback: str = FALLBACK_DRIVER_NAME) -> DataFrame:
-        d = (self.ingested.select("source_row", "driver_name")
+        d = (self.forms.select("source_row", "driver_name")
              .join(self.enriched.select("source_row", "plate", "customer_type"), "source_row")
              .join(self.times.select("source_row", "created_at"), "source_row"))
         d = d.withColumns({
@@ -352,7 +356,7 @@ def visits_from_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def conform_service_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight forms mapped to one visit layout."""
-    return Visits(spark, data_dir).conformed
+    return Visits(spark, data_dir, staged=False).conformed
 
 
 def filter_completed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,7 +370,7 @@ def processing_window(spark: SparkSession, data_dir: str, as_of: str | dt.dateti
     """Rows to process: a lookback before ``as_of`` (default: latest processing time) or whole days."""
     if start is not None and end is not None and str(start) > str(end):
         raise ValueError("start date is after end date")
-    v = Visits(spark, data_dir)
+    v = Visits(spark, data_dir, staged=False)
     t = v.times
     pt = F.when((F.col("form_code") == FM.REQUEST_FORM) & F.col("completed_at").isNotNull(),
                 F.col("completed_at")).otherwise(F.col("created_at"))
@@ -386,19 +390,19 @@ def processing_window(spark: SparkSession, data_dir: str, as_of: str | dt.dateti
 
 def parse_mixed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form timestamps and service dates parsed per form's writing habit."""
-    return Visits(spark, data_dir).times.select("source_row", "created_at", "completed_at")
+    return Visits(spark, data_dir, staged=False).times.select("source_row", "created_at", "completed_at")
 
 
 def shift_to_work_hours(spark: SparkSession, data_dir: str, mode: str = FM.EARLY) -> DataFrame:
     """Early-morning (or midnight) form times moved into working hours, deterministically per row."""
-    t = Visits(spark, data_dir).times
+    t = Visits(spark, data_dir, staged=False).times
     ts, hit = FM.shift_to_work_hours(F.col("created_at"), F.col("source_row"), mode)
     return t.select("source_row", ts.alias("created_at"), hit.alias("shifted"))
 
 
 def fill_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Created, updated, completed and finalised stamps of each visit, completed from an anchor."""
-    t = Visits(spark, data_dir).times
+    t = Visits(spark, data_dir, staged=False).times
     ts, _ = FM.shift_to_work_hours(F.col("created_at"), F.col("source_row"), FM.EARLY)
     d = t.withColumn("created_at", ts)
     d = FM.fill_timeline(d, F.col("source_row"))
@@ -446,7 +450,7 @@ def normalize_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_service_types(spark: SparkSession, data_dir: str, mapping: Mapping[str, str] = SERVICE_CLASSES) -> DataFrame:
     """Service class of each form row."""
-    c = Visits(spark, data_dir).conformed
+    c = Visits(spark, data_dir, staged=False).conformed
     return c.select("source_row", service_class("service_type", mapping).alias("service_class"))
 
 
@@ -465,7 +469,7 @@ def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_iso_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit created and completed times as ISO text with the fixed local offset."""
-    t = Visits(spark, data_dir).times
+    t = Visits(spark, data_dir, staged=False).times
     return t.select("source_row", FM.iso_text(F.col("created_at")).alias("created_text"),
                     FM.iso_text(F.col("completed_at")).alias("completed_text"))
 
@@ -478,12 +482,12 @@ def derive_customer_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_by_plate(spark: SparkSession, data_dir: str) -> DataFrame:
     """VIN, engine, colour, model and channel of each visit's asset by normal plate."""
-    return Visits(spark, data_dir).enriched
+    return Visits(spark, data_dir, staged=False).enriched
 
 
 def fuzzy_repair_plates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closest asset plate for each unmatched visit plate, when the similarity reaches 0.85."""
-    return Visits(spark, data_dir).fuzzy
+    return Visits(spark, data_dir, staged=False).fuzzy
 
 
 def recover_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -501,12 +505,12 @@ def quarantine_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driver names filled within the vehicle, then by channel default."""
-    return Visits(spark, data_dir).customer_names()
+    return Visits(spark, data_dir, staged=False).customer_names()
 
 
 def estimate_zero_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Odometer readings with zeros estimated from the vehicle's last positive reading."""
-    return Visits(spark, data_dir).readings.select("source_row", F.col("odometer_stage1").alias("odometer"))
+    return Visits(spark, data_dir, staged=False).readings.select("source_row", F.col("odometer_stage1").alias("odometer"))
 
 
 def flag_odometer_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -528,17 +532,17 @@ def repair_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_mechanics(spark: SparkSession, data_dir: str, fallback_id: str = FALLBACK_MECHANIC_ID) -> DataFrame:
     """Master mechanic name and id of each form row."""
-    return Visits(spark, data_dir).mechanics(fallback_id)
+    return Visits(spark, data_dir, staged=False).mechanics(fallback_id)
 
 
 def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master site, id and resolution status of each form row's location."""
-    return Visits(spark, data_dir).locations()
+    return Visits(spark, data_dir, staged=False).locations()
 
 
 def location_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and shares per resolution status class, and the unresolved texts."""
-    loc = Visits(spark, data_dir).locations()
+    loc = Visits(spark, data_dir, staged=False).locations()
     cls = F.split(F.col("status"), ":", 2)[0]
     total = loc.agg(F.count(F.lit(1))).scalar()
     st = loc.groupBy(cls.alias("status_value")).agg(F.count(F.lit(1)).alias("row_count"))
@@ -609,7 +613,7 @@ def business_orders(v: Visits, order_ids: DataFrame | None = None, time_unit: st
     loc = v.locations().select("source_row", F.col("site_name").alias("service_location_name"),
                                F.col("site_id").alias("service_location_id"))
     svc = v.service_classes
-    extra = v.ingested.select("source_row", normalize_price("price_text").alias("total_price"),
+    extra = v.forms.select("source_row", normalize_price("price_text").alias("total_price"),
                            FM.combined_part_list(F.col("part_cells")).alias("part_list"))
     names = v.customer_names()
     d = (kept.join(ident, "source_row").join(times, "source_row").join(mech, "source_row").join(loc, "source_row")
