@@ -13,13 +13,16 @@ and joins the two back on ``(group, bucket)``. The fact rows are shuffled
 once, by ``(group, bucket)``, so a hot group is spread over many tasks; only
 the per-bucket summaries (one row per bucket) meet in one place.
 
+Where the caller names the groups too large for one task (see :func:`hot_keys`),
+only those are split, and all others take a plain window.
+
 ``order`` must start with the column the bucket is derived from and should
 end with enough tie-breakers to make the order total.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +32,9 @@ from ..session import cut_lineage
 
 BUCKET = "_seq_bucket"
 
+# Rows of a group that one task sorts on its own; larger groups are split.
+HOT_ROWS = 1 << 20
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -152,16 +158,55 @@ def salt_invalid_groups(df: DataFrame, keys: list[str], time_col: str, unit: str
     return add_time_bucket(salted, time_col, unit)
 
 
+def hot_keys(rows: DataFrame, key: Column) -> list:
+    """Values of ``key`` with more than ``HOT_ROWS`` rows; there are at most one in so many rows."""
+    sizes = rows.groupBy(key.alias("key")).count()
+    return [r["key"] for r in sizes.filter(F.col("key").isNotNull() & (F.col("count") > HOT_ROWS)).select("key").collect()]
+
+
+def split_hot(df: DataFrame, key: str, hot: list | None, plain: Callable[[DataFrame], DataFrame],
+              split: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``split`` to rows whose ``key`` is in ``hot`` and ``plain`` to all others; without a list, ``split`` to all."""
+    if hot is None:
+        return split(df)
+    if not hot:
+        return plain(df)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    return plain(df.filter(~is_hot)).unionByName(split(df.filter(is_hot)))
+
+
+def plain_scan(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan]) -> DataFrame:
+    """:func:`ordered_scan` with one window per group."""
+    by_order = Window.partitionBy(*keys).orderBy(*order)
+    upto = by_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = by_order.rowsBetween(Window.unboundedPreceding, -1)
+    after = by_order.rowsBetween(1, Window.unboundedFollowing)
+    from_here = by_order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    kinds = {
+        "row_number": lambda c: F.row_number().over(by_order),
+        "running_sum": lambda c: F.sum(c).over(upto),
+        "last_before": lambda c: F.last(c, ignorenulls=True).over(before),
+        "last_upto": lambda c: F.last(c, ignorenulls=True).over(upto),
+        "first_after": lambda c: F.first(c, ignorenulls=True).over(after),
+        "first_from": lambda c: F.first(c, ignorenulls=True).over(from_here),
+        "lag": lambda c: F.lag(c).over(by_order),
+    }
+    return df.withColumns({s.out: kinds[s.kind](s.col) for s in scans})
+
+
 def ordered_scan_nullable(df: DataFrame, keys: list[str], order: list[str], scans: list[Scan],
-                          time_col: str, unit: str = "hour") -> DataFrame:
+                          time_col: str, unit: str = "hour", hot: list | None = None) -> DataFrame:
     """:func:`ordered_scan` for tables where key or time may be null.
 
     Rows with a null key or null time get null scan outputs and never feed
     other rows. Each of them is made a group of its own with a unique salt,
     so they are neither gathered into one skewed group nor scanned twice.
+    ``hot`` lists the values of the first key whose groups may be too large for one task.
     """
     salted = salt_invalid_groups(df, keys, time_col, unit)
-    scanned = ordered_scan(salted, keys + ["_scan_salt"], order, scans)
+    groups = keys + ["_scan_salt"]
+    scanned = split_hot(salted, keys[0], hot, lambda d: plain_scan(d, groups, order, scans),
+                        lambda d: ordered_scan(d, groups, order, scans))
     nulled = {s.out: F.when(F.col("_scan_valid"), F.col(s.out)) for s in scans}
     return scanned.withColumns(nulled).drop("_scan_valid", "_scan_salt", BUCKET)
 

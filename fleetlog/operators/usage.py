@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import whole_days_between
 from ..functions.numbers import MONEY, parse_int_or_zero, parse_rupiah
 from ..functions.text import compact_plate, empty_to_null, is_empty, strip_ws, upper_key
-from .sequence import BUCKET, Scan, ordered_scan_nullable, salt_invalid_groups
+from .sequence import BUCKET, Scan, hot_keys, ordered_scan_nullable, salt_invalid_groups, split_hot
 
 # ---------------------------------------------------------------- catalogue terms
 
@@ -116,19 +116,25 @@ COUNTER_TIEBREAK = ("order_number", "unit_index", "vehicle_plate", "sku", "year_
                     "final_price", "line_subtotal_price", "odometer", "bike_type", "customer_type", "delivery_date")
 
 
-def number_replacements(units: DataFrame, time_unit: str = "hour") -> DataFrame:
+def hot_vehicles(lines: DataFrame) -> list[str]:
+    """Plates (trimmed, upper-cased) with too many lines for one task."""
+    return hot_keys(lines, upper_key("vehicle_plate"))
+
+
+def number_replacements(units: DataFrame, time_unit: str = "hour", hot: list[str] | None = None) -> DataFrame:
     """Chronological replacement counters per (plate, SKU) and per (plate, SKU, year_cycle).
 
     Groups use trimmed upper-cased plate and SKU; rows with either null get null counters.
-    Needs ``year_cycle`` (see :func:`with_vehicle_age`).
+    Needs ``year_cycle`` (see :func:`with_vehicle_age`). Only ``hot`` vehicles are split over tasks, or
+    all of them if it isn't given.
     """
     u = units.withColumns({"_pk": upper_key("vehicle_plate"), "_sk": upper_key("sku")})
     order = ["created_at"] + [c for c in COUNTER_TIEBREAK if c in u.columns]
     u = ordered_scan_nullable(u, ["_pk", "_sk"], order, [Scan("row_number", "pergantian_ke_total")],
-                              "created_at", time_unit)
+                              "created_at", time_unit, hot)
     # The yearly counter follows the overall order, so exact repeats pair their two numbers consistently.
     u = ordered_scan_nullable(u, ["_pk", "_sk", "year_cycle"], ["created_at", "pergantian_ke_total"],
-                              [Scan("row_number", "pergantian_ke_yearly")], "created_at", time_unit)
+                              [Scan("row_number", "pergantian_ke_yearly")], "created_at", time_unit, hot)
     return u.drop("_pk", "_sk")
 
 
@@ -180,7 +186,8 @@ def with_coverage(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- order odometer
 
 
-def normalize_order_odometer(df: DataFrame, daily_km: int = 100, time_unit: str = "hour") -> DataFrame:
+def normalize_order_odometer(df: DataFrame, daily_km: int = 100, time_unit: str = "hour",
+                             hot: list[str] | None = None) -> DataFrame:
     """Order-level odometer with chained estimates for zero readings; adds ``order_odometer``.
 
     Every line first takes the maximum non-null odometer of its order (0 if none).
@@ -191,18 +198,49 @@ def normalize_order_odometer(df: DataFrame, daily_km: int = 100, time_unit: str
 
     The chain is a running sum: final = anchor + daily_km * (S_i - S_anchor), where S
     is the running sum of floored day steps and the anchor the last non-zero row.
-    It is computed in one two-level pass (see ``sequence``): windows inside each
-    (vehicle, hour) bucket, then one summary row per bucket scanned per vehicle.
+    Only ``hot`` vehicles are split over tasks, or all of them if it isn't given.
     """
     by_order = Window.partitionBy("order_number")
     d = df.withColumns({"_odo1": F.coalesce(F.max("odometer").over(by_order), F.lit(0).cast("bigint")),
                         "_vk": upper_key("vehicle_plate")})
     d = salt_invalid_groups(d, ["_vk"], "created_at", time_unit)
+    d = split_hot(d, "_vk", hot, lambda rows: _estimate(rows, daily_km), lambda rows: _estimate_in_buckets(rows, daily_km))
+    d = d.withColumn("_odo2", F.when(~F.col("_scan_valid") | (F.col("_odo1") != 0), F.col("_odo1"))
+                     .otherwise(F.col("_estimate")).cast("bigint"))
+    d = d.withColumn("order_odometer", F.max("_odo2").over(by_order))
+    return d.drop("_odo1", "_vk", "_scan_valid", "_scan_salt", BUCKET, "_estimate", "_odo2")
+
+
+# Rows tied on this order belong to one order and carry the same reading, so any
+# order among them gives the same values; delivery_date settles the first step.
+_READING_ORDER = ["created_at", "order_number", "sku", "delivery_date"]
+
+
+def _chained(anchor: Column, steps: Column, daily_km: int) -> Column:
+    """Kilometres after so many ``steps`` of a day, from the last reading before or from 0."""
+    return F.when(anchor.isNull(), F.lit(daily_km) * steps).otherwise(anchor["v"] + F.lit(daily_km) * (steps - anchor["s"]))
+
+
+def _estimate(d: DataFrame, daily_km: int) -> DataFrame:
+    """Add ``_estimate`` with one window per vehicle."""
+    by_time = Window.partitionBy("_vk", "_scan_salt").orderBy(*_READING_ORDER)
+    upto = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    since = F.coalesce(F.lag("created_at").over(by_time), F.col("delivery_date").cast("timestamp_ntz"))
+    d = d.withColumn("_step", F.coalesce(whole_days_between(since, F.col("created_at")), F.lit(0).cast("bigint")))
+    d = d.withColumn("_steps", F.sum("_step").over(upto))
+    anchor = F.last(F.when(F.col("_odo1") != 0, F.struct(F.col("_odo1").alias("v"), F.col("_steps").alias("s"))), ignorenulls=True)
+    d = d.withColumn("_anchor", anchor.over(upto))
+    return d.withColumn("_estimate", _chained(F.col("_anchor"), F.col("_steps"), daily_km)).drop("_step", "_steps", "_anchor")
+
+
+def _estimate_in_buckets(d: DataFrame, daily_km: int) -> DataFrame:
+    """Add ``_estimate`` in one two-level pass (see ``sequence``).
+
+    Windows run inside each (vehicle, hour) bucket, then one summary row per bucket is scanned per vehicle.
+    """
     keys = ["_vk", "_scan_salt"]
     part = keys + [BUCKET]
-    # Rows tied on this order belong to one order and carry the same reading, so any
-    # order among them gives the same values; delivery_date settles the first step.
-    order = ["created_at", "order_number", "sku", "delivery_date"]
+    order = _READING_ORDER
     lw = Window.partitionBy(*part).orderBy(*order)
     upto = lw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = d.withColumn("_lstep", F.coalesce(whole_days_between(F.lag("created_at").over(lw), F.col("created_at")),
@@ -236,9 +274,5 @@ def normalize_order_odometer(df: DataFrame, daily_km: int = 100, time_unit: str
     s_i = offset + F.col("_lS")
     anchor = F.when(F.col("_lanchor").isNotNull(), F.struct(
         F.col("_lanchor.v").alias("v"), (offset + F.col("_lanchor.s")).alias("s"))).otherwise(F.col("_b_carry"))
-    est = F.when(anchor.isNull(), F.lit(daily_km) * s_i).otherwise(anchor["v"] + F.lit(daily_km) * (s_i - anchor["s"]))
-    d = d.withColumn("_odo2", F.when(~F.col("_scan_valid") | (F.col("_odo1") != 0), F.col("_odo1"))
-                     .otherwise(est).cast("bigint"))
-    d = d.withColumn("order_odometer", F.max("_odo2").over(by_order))
-    return d.drop("_odo1", "_vk", "_scan_valid", "_scan_salt", BUCKET, "_lstep", "_lS", "_lanchor",
-                  "_b_cross", "_b_before", "_b_carry", "_odo2")
+    return d.withColumn("_estimate", _chained(anchor, s_i, daily_km)).drop(
+        "_lstep", "_lS", "_lanchor", "_b_cross", "_b_before", "_b_carry")

@@ -45,11 +45,11 @@ def usage_lines(usage: DataFrame, assets: DataFrame, catalog: DataFrame, channel
 def unit_frame(usage: DataFrame, assets: DataFrame, catalog: DataFrame, with_odometer: bool = True,
                channel: Column | None = None) -> DataFrame:
     """All intermediate columns of the unit log (one row per unit)."""
-    d = usage_lines(usage, assets, catalog, channel)
+    d, hot = usage_lines(usage, assets, catalog, channel), U.hot_vehicles(usage)
     if with_odometer:
-        d = U.normalize_order_odometer(d)
+        d = U.normalize_order_odometer(d, hot=hot)
     d = U.explode_quantity(d)
-    d = U.number_replacements(d)
+    d = U.number_replacements(d, hot=hot)
     return U.with_coverage(d)
 
 
@@ -140,7 +140,7 @@ def number_replacements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chronological replacement numbers per vehicle and part, overall and per year of age."""
     t = Tables(spark, data_dir)
     d = usage_lines(t.part_usage, t.fleet_assets, t.part_catalog)
-    d = U.number_replacements(U.explode_quantity(d))
+    d = U.number_replacements(U.explode_quantity(d), hot=U.hot_vehicles(t.part_usage))
     return d.select("order_number", "sku", "vehicle_plate", "created_at", "unit_index", "year_cycle",
                     "pergantian_ke_total", "pergantian_ke_yearly")
 
@@ -165,5 +165,6 @@ def warranty_class_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_order_odometer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order-level odometer of every usage line, zero readings estimated at 100 km per day."""
-    d = U.normalize_order_odometer(Tables(spark, data_dir).part_usage)
+    usage = Tables(spark, data_dir).part_usage
+    d = U.normalize_order_odometer(usage, hot=U.hot_vehicles(usage))
     return d.select("order_number", "sku", "created_at", "vehicle_plate", F.col("order_odometer").alias("odometer"))

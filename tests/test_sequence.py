@@ -6,7 +6,11 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from fleetlog.operators import sequence
 from fleetlog.operators.sequence import Scan, global_position, ordered_scan_nullable
+from fleetlog.operators.usage import hot_vehicles
+from fleetlog.plans.part_log import part_unit_log
+from fleetlog.sources.tables import read_table
 
 
 def make_rows(n=3000, seed=7):
@@ -56,3 +60,24 @@ def test_global_position_is_a_permutation_in_order(spark):
     ordered = sorted(rows, key=lambda r: (r[1], r[2], r[0]))
     expect = {r[0]: i + 1 for i, r in enumerate(ordered)}
     assert {r.id: r.pos for r in got.collect()} == expect
+
+
+def test_splitting_only_hot_groups_changes_nothing(spark):
+    draw = random.Random(4)
+    start = dt.datetime(2025, 1, 1)
+    rows = [(i, draw.choice(["hot"] * 5 + ["a", "b", None]), start + dt.timedelta(minutes=draw.randrange(40_000)),
+             draw.choice([None, i])) for i in range(900)]
+    df = spark.createDataFrame(rows, "id long, k string, t timestamp_ntz, v long")
+    kinds = ("row_number", "running_sum", "last_before", "last_upto", "first_after", "first_from", "lag")
+    scans = [Scan(kind, kind, "v") for kind in kinds]
+    found = [sorted(tuple(r) for r in ordered_scan_nullable(df, ["k"], ["t", "id"], scans, "t", hot=hot).select("id", *kinds).collect())
+             for hot in (None, [], ["hot"])]
+    assert found[0] == found[1] == found[2]
+
+
+def test_unit_log_is_the_same_with_a_hot_vehicle(spark, odd_dir, monkeypatch):
+    plain = part_unit_log(spark, odd_dir)
+    monkeypatch.setattr(sequence, "HOT_ROWS", 1000)
+    assert hot_vehicles(read_table(spark, odd_dir, "part_usage")) == ["B 8 QZ"]
+    split = part_unit_log(spark, odd_dir)
+    assert plain.exceptAll(split).isEmpty() and split.exceptAll(plain).isEmpty()
