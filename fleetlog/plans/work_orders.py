@@ -10,7 +10,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import parse_asset_date
@@ -24,7 +24,7 @@ from ..operators.assets import assets_by_normal_plate
 from ..operators.odometer import estimate_zero_readings, flag_anomalies, flag_iqr, repair_sequence
 from ..operators.rules import collect_rules, first_match, valid_pattern
 from ..operators.sequence import Scan, ordered_scan_nullable
-from ..operators.similarity import best_similar
+from ..operators.similarity import best_scores, best_similar
 from ..session import cut_lineage
 from ..sources.form_sheets import read_form_sheets
 from ..sources.tables import Tables
@@ -255,26 +255,8 @@ class Visits:
         return self._memo["locations"]
 
     def _locations(self) -> DataFrame:
-        sites = collect_rules(self.t.workshop_sites, ["site_id"])
-        by_name = {s["site_name"].lower(): s for s in reversed(sites)}  # of equal names the first site counts
-        exact = F.create_map(*[x for n, s in by_name.items() for x in (F.lit(n),
-                                                           F.struct(F.lit(s["site_name"]).alias("n"),
-                                                                    F.lit(s["site_id"]).cast("bigint").alias("i")))])
-        pats = [(s["name_pattern"], F.struct(F.lit(s["site_name"]).alias("n"),
-                                             F.lit(s["site_id"]).cast("bigint").alias("i")))
-                for s in sites if valid_pattern(self.spark, s["name_pattern"])]
-        d = self.conformed.select("source_row", "data_source", strip_ws("location").alias("text"))
-        blank = F.col("text").isNull() | (F.col("text") == "")
-        ex = F.try_element_at(exact, F.lower(F.col("text")))
-        pm = first_match(F.col("text"), pats)
-        status = (F.when(blank, F.concat(F.lit("EMPTY:"), F.col("data_source")))
-                  .when(ex.isNotNull(), F.lit("EXACT_MATCH"))
-                  .when(pm.isNotNull(), F.lit("PATTERN_MATCH"))
-                  .otherwise(F.concat(F.lit("NOT_IN_MASTER:"), F.col("text"))))
-        name = F.when(blank, F.lit(None).cast("string")).otherwise(F.coalesce(ex["n"], pm["n"], F.col("text")))
-        sid = F.when(blank, F.lit(None).cast("bigint")).otherwise(F.coalesce(ex["i"], pm["i"]))
-        return d.select("source_row", name.alias("site_name"), sid.alias("site_id"),
-                        (blank | (ex.isNull() & pm.isNull())).alias("location_is_null"), status.alias("status"))
+        site = match_site(strip_ws("location"), self.t.workshop_sites, F.concat(F.lit("EMPTY:"), F.col("data_source")))
+        return self.conformed.select("source_row", site.alias("site")).select("source_row", "site.*")
 
     def customer_names(self, defaults: Sequence[tuple[str, str]] = DEFAULT_DRIVER_NAMES,
                        fallback: str = FALLBACK_DRIVER_NAME) -> DataFrame:
@@ -307,6 +289,48 @@ class Visits:
         return assign_ids(d, epoch, stored_ids)
 
 
+# ------------------------------------------------------------------ service sites
+
+
+def match_site(text: Column, site_list: DataFrame, empty_status: Column, last_of_equal_names: bool = False) -> Column:
+    """struct(site_name, site_id, location_is_null, status) for a trimmed location text.
+
+    A site's own name counts first, whatever its case, then the sites' patterns in the order of their ids.
+    Of sites with equal names the first one counts, or the last one on request.
+    """
+    sites = collect_rules(site_list, ["site_id"])
+    entry = lambda s: F.struct(F.lit(s["site_name"]).alias("n"), F.lit(s["site_id"]).cast("bigint").alias("i"))
+    by_name = {s["site_name"].lower(): s for s in (sites if last_of_equal_names else reversed(sites))}
+    exact = F.create_map(*[x for name, s in by_name.items() for x in (F.lit(name), entry(s))])
+    patterns = [(s["name_pattern"], entry(s)) for s in sites if valid_pattern(site_list.sparkSession, s["name_pattern"])]
+    blank = text.isNull() | (text == "")
+    named, fitting = F.try_element_at(exact, F.lower(text)), first_match(text, patterns)
+    status = (F.when(blank, empty_status).when(named.isNotNull(), F.lit("EXACT_MATCH"))
+              .when(fitting.isNotNull(), F.lit("PATTERN_MATCH")).otherwise(F.concat(F.lit("NOT_IN_MASTER:"), text)))
+    return F.struct(F.when(~blank, F.coalesce(named["n"], fitting["n"], text)).alias("site_name"),
+                    F.when(~blank, F.coalesce(named["i"], fitting["i"])).alias("site_id"),
+                    (blank | (named.isNull() & fitting.isNull())).alias("location_is_null"), status.alias("status"))
+
+
+def with_refreshed_locations(orders: DataFrame, site_list: DataFrame) -> DataFrame:
+    """Stored orders with their location looked up again from its stored name; all other columns stay.
+
+    Adds location_is_null and location_resolve_status. Names that are null, blank or ``nan`` are EMPTY_FROM_SOURCE.
+    """
+    text = strip_ws("service_location_name")
+    site = match_site(F.when(F.lower(text) != "nan", text), site_list, F.lit("EMPTY_FROM_SOURCE"), last_of_equal_names=True)
+    return orders.withColumn("_site", site).withColumns({
+        "service_location_name": F.col("_site.site_name"), "service_location_id": F.col("_site.site_id"),
+        "location_is_null": F.col("_site.location_is_null"), "location_resolve_status": F.col("_site.status")}).drop("_site")
+
+
+def status_shares(locations: DataFrame, status: str = "status") -> DataFrame:
+    """Count and share in percent of each resolution status, its text left out (status_value, row_count, share)."""
+    total = locations.agg(F.count(F.lit(1))).scalar()
+    counts = locations.groupBy(F.split(F.col(status), ":", 2)[0].alias("status_value")).agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.select("status_value", "row_count", (F.col("row_count") / total * 100).alias("share"))
+
+
 # ------------------------------------------------------------------ order ids
 
 DATACENTER_ID = 1
@@ -486,8 +510,14 @@ def enrich_by_plate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuzzy_repair_plates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closest asset plate for each unmatched visit plate, when the similarity reaches 0.85."""
-    return Visits(spark, data_dir, staged=False).fuzzy
+    """Closest asset plate for each unmatched visit plate when the similarity reaches 0.85, and the best score in any case."""
+    v = Visits(spark, data_dir, staged=False)
+    repaired = cut_lineage(v.fuzzy)
+    others = repaired.filter("repaired_plate is null").select(F.col("plate").alias("cand"))
+    scores = best_scores(others, v.assets_norm.select(F.col("norm_plate").alias("target")))
+    rest = others.join(scores, "cand", "left").select(F.col("cand").alias("plate"), F.lit(None).cast("string").alias("repaired_plate"),
+                                                      F.lit(None).cast("string").alias("vin"), "score")
+    return repaired.filter("repaired_plate is not null").unionByName(rest)
 
 
 def recover_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -543,11 +573,7 @@ def resolve_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and shares per resolution status class, and the unresolved texts."""
     loc = Visits(spark, data_dir, staged=False).locations()
-    cls = F.split(F.col("status"), ":", 2)[0]
-    total = loc.agg(F.count(F.lit(1))).scalar()
-    st = loc.groupBy(cls.alias("status_value")).agg(F.count(F.lit(1)).alias("row_count"))
-    st = st.select(F.lit("status").alias("kind"), "status_value", "row_count",
-                   (F.col("row_count") / total * 100).alias("share"))
+    st = status_shares(loc).select(F.lit("status").alias("kind"), "status_value", "row_count", "share")
     un = loc.filter(F.col("status").startswith("NOT_IN_MASTER:")).select(
         F.substr(F.col("status"), F.lit(len("NOT_IN_MASTER:") + 1)).alias("status_value"))
     un_total = un.agg(F.count(F.lit(1))).scalar()

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlog.operators.part_log_filter import PartLogFilter
@@ -96,7 +97,7 @@ def test_appended_orders_are_appended_once(spark, scratch):
     assert sorted(r.order_number for r in spark.read.parquet(log).collect()) == ["WO-1", "WO-1", "WO-2"]
 
 
-def test_daily_run_appends_new_orders_once_and_relocation_keeps_ids(spark, small_dir, scratch):
+def test_daily_run_appends_new_orders_once(spark, small_dir, scratch):
     orders = os.path.join(scratch, "orders")
     first = exports.append_new_orders(spark, small_dir, orders, scratch, start="2025-06-01", end="2025-06-10")
     both = exports.append_new_orders(spark, small_dir, orders, scratch, start="2025-06-05", end="2025-06-30")
@@ -105,8 +106,25 @@ def test_daily_run_appends_new_orders_once_and_relocation_keeps_ids(spark, small
     stored = spark.read.parquet(orders)
     ids = [r.order_id for r in stored.collect()]
     assert len(ids) == len(set(ids)) == first + both == stored.select("source_row").distinct().count()
-    again = spark.read.parquet(exports.relocate_orders(spark, small_dir, orders, scratch))
-    assert Counter(spark_rows(again)) == Counter(spark_rows(stored))
+
+
+def test_stored_locations_are_looked_up_again_by_name(spark, scratch):
+    sites = spark.createDataFrame([(1, "Pool A", None), (2, "POOL a", None), (3, "Bengkel B", "bengkel"), (4, "C", "(")],
+                                  "site_id long, site_name string, name_pattern string")
+    names = [" pool A", "old bengkel", "Elsewhere", None, " ", "NaN", "Bengkel B"]
+    orders = spark.createDataFrame([(f"WO-{i}", i, name, 9) for i, name in enumerate(names)],
+                                   "order_id string, source_row long, service_location_name string, service_location_id long")
+    path = os.path.join(scratch, "orders")
+    orders.write.parquet(path)
+    review, shares = exports.refresh_stored_locations(spark, path, sites, scratch)
+    empty = (None, None, True, "EMPTY_FROM_SOURCE")
+    assert [tuple(r) for r in spark.read.parquet(review).orderBy("source_row").collect()] == [(f"WO-{i}", i, *found) for i, found in enumerate([
+        ("POOL a", 2, False, "EXACT_MATCH"), ("Bengkel B", 3, False, "PATTERN_MATCH"), ("Elsewhere", None, True, "NOT_IN_MASTER:Elsewhere"),
+        empty, empty, empty, ("Bengkel B", 3, False, "EXACT_MATCH")])]
+    assert {r.status_value: r.row_count for r in shares.collect()} == {
+        "EXACT_MATCH": 2, "PATTERN_MATCH": 1, "NOT_IN_MASTER": 1, "EMPTY_FROM_SOURCE": 3}
+    with pytest.raises(ValueError):
+        exports.refresh_stored_locations(spark, path, sites.limit(0), scratch)
 
 
 def test_usage_rewrite_changes_attributes_only(spark, small_dir, scratch):

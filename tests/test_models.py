@@ -1,13 +1,14 @@
 """Jobs without a SQL statement, checked against plain Python models written from their rules."""
 
 import datetime as dt
+import random
 import re
 from difflib import SequenceMatcher
 
 from pyspark.sql import functions as F
 
 from fleetlog.operators.odometer import repair_sequence
-from fleetlog.operators.similarity import best_similar
+from fleetlog.operators.similarity import best_scores, best_similar
 from fleetlog.plans import service_items, work_orders
 from fleetlog.sources.tables import Tables
 
@@ -27,6 +28,17 @@ def test_plate_repair_equals_brute_force(spark):
             assert abs(got[c][1] - best[0]) < 1e-9
 
 
+def test_best_scores_equal_brute_force(spark):
+    draw = random.Random(6)
+    plate = lambda: f"{draw.choice('BDF')} {draw.randrange(1, 9999)} {''.join(draw.choices('ABC', k=draw.randrange(1, 4)))}"
+    targets = {plate() for _ in range(120)}
+    cands = {plate() for _ in range(40)} | {"QQQQQQQQ", "1 A", "X", "ABCDEFGHIJKLMNOP"}
+    got = best_scores(spark.createDataFrame([(c,) for c in cands], "cand string"),
+                      spark.createDataFrame([(t,) for t in targets], "target string"))
+    near = {c: [SequenceMatcher(None, c, t, autojunk=False).ratio() for t in targets if abs(len(c) - len(t)) <= 1] for c in cands}
+    assert {r.cand: r.score for r in got.collect()} == {c: max(scores) for c, scores in near.items() if scores}
+
+
 def test_known_plate_scores(spark):
     tdf = spark.createDataFrame([("B 1234 ABC", 1, "V")], "target string, target_rank long, payload string")
     cdf = spark.createDataFrame([("B 1234 ABD",), ("B 1243 ABC",), ("B 1299 ABC",)], "cand string")
