@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetlog.operators.part_log_filter import PartLogFilter
 from fleetlog.plans import dashboard, exports
 from fleetlog.plans.tracking import tracking_state_upsert
-from fleetlog.plans.usage_upload import USAGE_COLUMNS, part_usage_upload
+from fleetlog.plans.usage_upload import USAGE_COLUMNS, part_usage_upload, partner_extract
 from fleetlog.sources.snapshots import current_snapshot, finish, new_snapshot
 from fleetlog.sources.tables import read_table
 from tests.compare import spark_rows
@@ -140,3 +140,13 @@ def test_service_items_are_written_with_the_ignored_parts(spark, small_dir, scra
     items, ignored = (spark.read.parquet(paths[k]) for k in ("service_items", "ignored_parts"))
     assert items.count() == items.select("order_number", "sku", "warranty").distinct().count() > 0
     assert {r.ignore_reason for r in ignored.collect()} == {"No Fuzzy Match Found", "Marked as Ignore Part"}
+
+
+def test_dashboard_refresh_writes_all_three_tables_of_one_run(spark, small_dir, scratch):
+    run = exports.refresh_dashboard(spark, small_dir, scratch)
+    assert current_snapshot(spark, scratch, "dashboard") == run
+    usage, log, partner = (spark.read.parquet(os.path.join(run, name)) for name in ("usage", "part_log", "partner_extract"))
+    assert usage.count() == read_table(spark, small_dir, "part_usage").count()
+    assert {r.source_system for r in log.select("source_system").distinct().collect()} == {"PART_USAGE", "SERVICE_ITEMS"}
+    given = partner_extract(spark, small_dir)
+    assert partner.count() >= given.count() > 0 and {r.customer_type for r in partner.collect()} == {"GEL"}
