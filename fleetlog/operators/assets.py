@@ -52,7 +52,7 @@ def assets_by_normal_plate(assets: DataFrame, highest_wins: bool = True) -> Data
     With ``highest_wins`` the asset with the highest source_row is kept (the
     last duplicate row of the sheet), else the lowest.
     Columns: norm_plate, asset_source_row, vin, engine_no, color, model, channel_text,
-    delivery_date, rental_channel.
+    delivery_date, rental_channel, owner_name.
     """
     a = with_asset_fields(assets).withColumn("norm_plate", normalize_plate("plate_text"))
     a = a.filter(F.col("norm_plate").isNotNull())
@@ -61,6 +61,6 @@ def assets_by_normal_plate(assets: DataFrame, highest_wins: bool = True) -> Data
         F.col("source_row").alias("asset_source_row"),
         "vin", "engine_no", "color", "model",
         empty_to_null("rental_channel").alias("channel_text"),
-        "rental_channel", "delivery_date",
+        "rental_channel", "delivery_date", "owner_name",
     ), "source_row").alias("a"))
     return best.select("norm_plate", "a.*")
