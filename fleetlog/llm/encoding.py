@@ -17,9 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlog.llm.words import text_blocks
+
 VOCABULARY = "byte_bpe_50k.json"
-#: Pieces whose ids a task remembers; when full, it starts anew.
-REMEMBERED = 500_000
+#: Pieces whose ids a task remembers, and their characters; when full, it starts anew.
+REMEMBERED, REMEMBERED_CHARACTERS = 200_000, 1 << 23
 _PIECE_START = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?:\s|$)")
 #: New pieces are encoded in texts of so many, as a call for each of them would cost more than its work.
@@ -53,13 +55,14 @@ class ByteBpe:
             self.token_bytes[i] = bytes(byte_of[c] for c in token)
         self.token_sizes = np.array([len(t) for t in self.token_bytes])
         self.known: dict[str, bytes] = {}
+        self.known_characters = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         # Where every space starts a piece, the plain split is the same and much faster.
         pieces = [_PIECE_START.split(text) if _OTHER_SPACE.search(text) else text.split(" ") for text in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
+        if len(self.known) > REMEMBERED or self.known_characters > REMEMBERED_CHARACTERS:
+            self.known, self.known_characters = {}, 0
         # All pieces but a text's first one had a space before them.
         firsts = list({text[0] for text in pieces})
         first_ids = {p: _ids(e) for p, e in zip(firsts, self.tokenizer.encode_batch_fast(firsts, add_special_tokens=False))}
@@ -75,6 +78,7 @@ class ByteBpe:
         token_ends = np.cumsum(self.token_sizes[np.frombuffer(data, "<u4")])
         piece_ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
         cuts = (np.searchsorted(token_ends, piece_ends) + 1) * 4
+        self.known_characters += sum(map(len, pieces))
         start = 0
         for piece, end in zip(pieces, cuts.tolist()):
             self.known[piece] = data[start:end]
@@ -98,16 +102,33 @@ def load(folder: str) -> ByteBpe:
     return ByteBpe(folder)
 
 
-def _slices(batch: pa.RecordBatch, characters: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about so many bytes of text each."""
-    start, size = 0, 0
-    for i, n in enumerate(batch["text"].cast(pa.large_binary()).to_pylist()):
-        size += len(n or b"")
-        if size >= characters:
-            yield batch.slice(start, i + 1 - start)
-            start, size = i + 1, 0
-    if start < batch.num_rows:
-        yield batch.slice(start)
+_DECODED = "doc_id long, n_tokens long, ids_sha256 string, decoded binary"
+
+
+def _encode(batches: Iterator[pa.RecordBatch], folder: str, with_offsets: bool = False) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in text_blocks(batch["text"]):
+            part = batch.slice(block.rows.start, len(block.offsets) - 1)
+            ids = load(folder).encode([t or "" for t in part["text"].to_pylist()])
+            offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
+            values = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
+            columns = {"doc_id": part["doc_id"], "input_ids": pa.ListArray.from_arrays(offsets, values)}
+            if with_offsets:
+                spans = [load(folder).character_offsets(np.frombuffer(x, "<u4")) for x in ids]
+                spans = pa.StructArray.from_arrays([pa.array(np.concatenate(side)) for side in zip(*spans)], names=["start", "end"])
+                columns["offsets"] = pa.ListArray.from_arrays(offsets, spans)
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def _decode(batches: Iterator[pa.RecordBatch], folder: str, with_ids: bool = False) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids = [x.values.to_numpy() for x in batch["input_ids"]]
+        kept = [batch["input_ids"]] * with_ids
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()),
+             pa.array([sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids], pa.string()),
+             pa.array([load(folder).decode(x) for x in ids], pa.binary()), *kept],
+            names=["doc_id", "n_tokens", "ids_sha256", "decoded", *["input_ids"] * with_ids])
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_offsets: bool = False) -> DataFrame:
@@ -117,46 +138,27 @@ def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_off
     ``tokenizer_dir`` is a folder that every executor has; by default the environment's TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    schema = "doc_id long, input_ids array<int>" + ", offsets array<struct<start: int, end: int>>" * with_offsets
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda batches: _encode(batches, folder, with_offsets), schema)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in _slices(batch):
-                ids = load(folder).encode([t or "" for t in part["text"].to_pylist()])
-                offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-                values = pa.array(np.frombuffer(b"".join(ids), "<u4").astype(np.int32))
-                columns = {"doc_id": part["doc_id"], "input_ids": pa.ListArray.from_arrays(offsets, values)}
-                if with_offsets:
-                    spans = [load(folder).character_offsets(np.frombuffer(x, "<u4")) for x in ids]
-                    spans = pa.StructArray.from_arrays([pa.array(np.concatenate(side)) for side in zip(*spans)], names=["start", "end"])
-                    columns["offsets"] = pa.ListArray.from_arrays(offsets, spans)
-                yield pa.RecordBatch.from_pydict(columns)
 
-    schema = "doc_id long, input_ids array<int>" + ", offsets array<struct<start: int, end: int>>" * with_offsets
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, schema)
+def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit integers) and ``decoded`` bytes of every row."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return encoded.mapInArrow(lambda batches: _decode(batches, folder), _DECODED)
 
 
-def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
-    """n_tokens, ids_sha256 (of the ids as little-endian unsigned 32-bit integers) and ``decoded`` bytes of every row.
+def encode_and_decode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ids of every row of ``docs`` and what they decode to: :func:`decode_documents` with ``input_ids`` beside it.
 
-    ``with_ids`` keeps ``input_ids`` beside them.
+    Both steps run in the same worker, so that a task holds one tokenizer and the ids don't leave it in between.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [x.values.to_numpy() for x in batch["input_ids"]]
-            kept = [batch["input_ids"]] * with_ids
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()),
-                 pa.array([sha256(x.astype("<u4").tobytes()).hexdigest() for x in ids], pa.string()),
-                 pa.array([load(folder).decode(x) for x in ids], pa.binary()), *kept],
-                names=["doc_id", "n_tokens", "ids_sha256", "decoded", *["input_ids"] * with_ids])
-
-    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded binary" + ", input_ids array<int>" * with_ids
-    return encoded.mapInArrow(decode, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        lambda batches: _decode(_encode(batches, folder), folder, with_ids=True), f"{_DECODED}, input_ids array<int>")
 
 
 def encoded_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of the ids of every document and of the bytes that they decode to."""
-    decoded = decode_documents(encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    decoded = encode_and_decode(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

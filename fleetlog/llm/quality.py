@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlog.llm.staging import staged
-from fleetlog.llm.statistics import NAMES, with_statistics
+from fleetlog.llm.statistics import NAMES, text_statistics, with_statistics
 
 #: Weight of the pooled covariance, and of its diagonal within it.
 SHRINKAGE = 0.1
@@ -92,6 +92,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame, folds: int = 3, fold: int = 1) -> DataFrame:
+    """The rows of ``docs`` with a quality score of 0.5 or more, with all their columns; see :func:`score_quality`.
+
+    Each row is judged by its own text where it stands, so that no texts move.
+    """
+    learned = labels.filter(~held_out(F.col("doc_id"), folds, fold)).select("doc_id", F.col("quality").alias("label"))
+    model = docs.sparkSession.sparkContext.broadcast(fit(with_statistics(docs), learned))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(model.value.scores(text_statistics(batch["text"])) >= 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document."""
     return score_quality(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))

@@ -31,6 +31,7 @@ class Block(NamedTuple):
 
 def text_blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string column into runs of whole texts of about ``block_bytes`` bytes; a longer text is its own block."""
+    pa.default_memory_pool().release_unused()  # what earlier batches took; Spark keeps its Python workers
     column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return
