@@ -8,11 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlog.llm.encoding import decode_documents, encode_documents
+from fleetlog.llm.encoding import encode_and_decode
 from fleetlog.llm.exact_dedup import drop_duplicates
 from fleetlog.llm.minhash import near_duplicate_groups
 from fleetlog.llm.mixing import mix_sources
-from fleetlog.llm.quality import score_quality
+from fleetlog.llm.quality import good_documents
 from fleetlog.llm.staging import staged
 
 
@@ -23,9 +23,8 @@ def _with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; rows with the same doc_id stay if it accepts one of them."""
-    scores = score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return _with_ids(docs, scores.filter("predicted = 1"))
+    """Documents that the quality classifier accepts, each judged by its own text; a null text is judged as an empty one."""
+    return good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and the text that they decode to."""
-    decoded = decode_documents(encode_documents(docs), with_ids=True)
-    return decoded.select("doc_id", "input_ids", F.col("decoded").cast("string").alias("decoded"))
+    return encode_and_decode(docs).select("doc_id", "input_ids", F.col("decoded").cast("string").alias("decoded"))
 
 
 STAGES = [
