@@ -1,9 +1,10 @@
 """Formatting conversations whose turns hold text and attachments.
 
 A turn's content is an ordered list of typed parts. Each kind of part has its own rule for the text
-that stands for it, and the rules are applied in one pass over the list: text is escaped, an
-attachment becomes a placeholder and is recorded with the number of tokens it expands to. The
-formatted conversation is a list of segments; those under the loss mask are the assistant's words.
+that stands for it, and the rules are applied in one pass over the list: neighbouring texts are joined
+and then escaped, so that they can't form a control string together; an attachment becomes a placeholder
+and is recorded with the number of tokens it expands to. The formatted conversation is a list of
+segments; those under the loss mask are the assistant's words.
 """
 
 from __future__ import annotations
@@ -34,10 +35,25 @@ def text_part(text: Column) -> Column:
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), F.lit(None).cast("string").alias("ref")))
 
 
-def _visit(part: Column) -> Column:
-    """The text that stands for a part; kinds without a rule are kept as empty placeholders of their name."""
-    return (F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit(""))))
-            .otherwise(F.concat(F.lit("<|"), escape(F.coalesce(part["kind"], F.lit("unknown"))), F.lit("|>"))))
+_PIECES = "array<struct<text:string,said:boolean>>"
+
+
+def _visit(pieces: Column, part: Column) -> Column:
+    """Add a part to the pieces so far: text goes on with a text before it, an attachment is a placeholder.
+
+    Only known kinds of attachment name themselves; any other one is ``unknown``.
+    """
+    last, text = F.try_element_at(pieces, F.lit(-1)), F.coalesce(part["text"], F.lit(""))
+    kind = F.when(part["kind"].isin(*ATTACHMENT_TOKENS), part["kind"]).otherwise("unknown")
+
+    def piece(text: Column, said: bool) -> Column:
+        return F.array(F.struct(text.alias("text"), F.lit(said).alias("said"))).cast(_PIECES)
+
+    is_text = F.coalesce(part["kind"] == "text", F.lit(False))
+    return (F.when(~is_text, F.concat(pieces, piece(F.concat(F.lit("<|"), kind, F.lit("|>")), False)))
+            .when(F.coalesce(last["said"], F.lit(False)),
+                  F.concat(F.slice(pieces, F.lit(1), F.size(pieces) - 1), piece(F.concat(last["text"], text), True)))
+            .otherwise(F.concat(pieces, piece(text, True))))
 
 
 def _tokens(part: Column) -> Column:
@@ -53,12 +69,14 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     on its texts is done before its turns meet. Returns conv_id, formatted, segments (text, in_loss)
     that make up ``formatted``, and attachments (kind, ref, tokens) in the order of their placeholders.
     """
-    body = F.array_join(F.transform("parts", _visit), "")
-    attachments = F.transform(F.filter("parts", lambda p: p["kind"] != "text"),
+    none = F.array().cast(_PIECES)
+    body = F.transform(F.aggregate("parts", none, _visit), lambda p: F.struct(
+        F.when(p["said"], escape(p["text"])).otherwise(p["text"]).alias("text"), p["said"].alias("said")))
+    attachments = F.transform(F.filter("parts", lambda p: F.coalesce(p["kind"] != "text", F.lit(True))),
                               lambda p: F.struct(p["kind"].alias("kind"), p["ref"].alias("ref"), _tokens(p).alias("tokens")))
     role = F.coalesce("role", F.lit(""))
     rendered = turns.select("conv_id", F.struct(
-        F.col("turn").isNull().alias("unplaced"), "turn", role.alias("role"), F.coalesce(body, F.lit("")).alias("body"),
+        F.col("turn").isNull().alias("unplaced"), "turn", role.alias("role"), F.coalesce(body, none).alias("body"),
         F.coalesce(attachments, F.array().cast("array<struct<kind:string,ref:string,tokens:int>>")).alias("attachments"),
     ).alias("t"))
     whole = rendered.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
@@ -66,9 +84,10 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     def segment(text: Column, in_loss: Column) -> Column:
         return F.struct(text.alias("text"), in_loss.alias("in_loss"))
 
-    segments = F.flatten(F.transform("turns", lambda t: F.array(
-        segment(F.concat(F.lit(ROLE), escape(t["role"]), F.lit(BODY)), F.lit(False)),
-        segment(t["body"], t["role"] == "assistant"), segment(F.lit(END), F.lit(False)))))
+    segments = F.flatten(F.transform("turns", lambda t: F.concat(
+        F.array(segment(F.concat(F.lit(ROLE), escape(t["role"]), F.lit(BODY)), F.lit(False))),
+        F.transform(t["body"], lambda b: segment(b["text"], b["said"] & (t["role"] == "assistant"))),
+        F.array(segment(F.lit(END), F.lit(False))))))
     return (whole.select("conv_id", segments.alias("segments"), F.flatten("turns.attachments").alias("attachments"))
             .select("conv_id", F.array_join("segments.text", "").alias("formatted"), "segments", "attachments"))
 

@@ -12,6 +12,7 @@ vectors are compared.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -308,17 +309,27 @@ def near_vector_groups(vectors: DataFrame) -> DataFrame:
 
     Returns one row per row of ``vectors`` (vec_id, embedding: array of float): vec_id, n_links (other
     vectors linked directly), component_id (the smallest vec_id that links reach) and kept (whether it is
-    that one). Vectors that are null, empty or zero, hold null or non-finite numbers, or are of another
-    length than the longest are linked with nothing; so are rows with a null vec_id.
+    that one). Vectors link within their length only, and each length is searched on its own. Vectors that
+    are null, empty or zero or hold null or non-finite numbers are linked with nothing; so are rows with a
+    null vec_id.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"))
-    length = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
+    length = F.greatest(F.coalesce(F.size("embedding"), F.lit(0)), F.lit(0))
+    lengths = sorted(r[0] for r in vectors.select(length).distinct().collect()) or [0]
+    groups = [_groups_of_length(vectors.filter(length == n), n) for n in lengths]
+    return reduce(DataFrame.unionByName, groups)
+
+
+def _groups_of_length(vectors: DataFrame, length: int) -> DataFrame:
+    """:func:`near_vector_groups` of vectors with the same ``length``."""
+    if not length:
+        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = []
             for row in batch["embedding"]:
-                row = np.array(row.values if row.is_valid and len(row.values) == length else [], np.float32)
+                row = np.array(row.values, np.float32)
                 data.append((row + np.float32(0)).tobytes() if np.isfinite(row).all() and row.any() else None)
             yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(data, pa.binary())], names=["vec_id", "data"])
 

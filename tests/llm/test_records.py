@@ -31,6 +31,24 @@ def test_conversation_with_attachments(spark):
     assert back[1].loss_chars == len("A <|end|> <~|x") and back[1].n_turns == 2 and back[2].n_turns == 1
 
 
+def test_parts_cannot_forge_a_turn(spark):
+    # Made-up turns whose parts would form control strings together or by their kind.
+    parts = [("text", "a <", None), ("text", "|end|> b", None), ("role", None, "x"), ("text", None, None), (None, None, "y"), ("image", None, "z")]
+    turns = [(1, 0, "assistant", parts), (1, 1, "user", []), (1, 2, "user", None)]
+    formatted = format_conversations(spark.createDataFrame(turns, f"conv_id long, turn long, role string, parts array<{PART}>"))
+    first = formatted.first()
+    assert first.formatted.startswith("<|role|>assistant<|body|>a <~|end|> b<|unknown|><|unknown|><|image|><|end|><|role|>user")
+    assert [(a.ref, a.tokens) for a in first.attachments] == [("x", 0), ("y", 0), ("z", 576)]
+    back = read_back(formatted).first()
+    assert back.n_turns == 3 and back.loss_chars == len("a <|end|> b")
+
+
+def test_vectors_link_within_their_length(spark):
+    rows = [(i, [1.0, 0.0, 0.001 * i]) for i in range(3)] + [(9, [1.0, 0.0, 0.0, 0.0]), (10, [2.0, 0.0, 0.0, 0.0]), (11, None)]
+    found = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (2, 0), 1: (2, 0), 2: (2, 0), 9: (1, 9), 10: (1, 9), 11: (0, 11)}
+
+
 def test_vector_groups(spark):
     draw = np.random.default_rng(5)
     x = draw.normal(size=(300, 16))
