@@ -72,8 +72,8 @@ class LineRuns:
          .saveAsTable(self._table(run)))
 
     def _merged(self, runs: list[tuple[int, int]]) -> DataFrame:
-        # The filter passes every row. Without one, Spark 4.1 unites the tables in columns and then wrongly
-        # takes the buckets of one table for those of the other.
+        # The filter passes every row and makes Spark unite the tables row by row. Where it reads the union in
+        # columns, Spark 4.1 leaves equal lines of different tables as separate groups.
         tables = [self.spark.table(self._table(run)).filter("documents > 0") for run in runs]
         rows = tables[0]
         for table in tables[1:]:
