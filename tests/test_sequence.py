@@ -81,3 +81,12 @@ def test_unit_log_is_the_same_with_a_hot_vehicle(spark, odd_dir, monkeypatch):
     assert hot_vehicles(read_table(spark, odd_dir, "part_usage")) == ["B 8 QZ"]
     split = part_unit_log(spark, odd_dir)
     assert plain.exceptAll(split).isEmpty() and split.exceptAll(plain).isEmpty()
+
+
+def test_no_scan_reads_on_to_the_end_of_its_group(spark):
+    """Spark computes such a frame anew for every row: quadratic time for a vehicle with many busy hours."""
+    df = spark.createDataFrame(make_rows(10), "id long, k string, t timestamp_ntz, v long")
+    scans = [Scan("first_after", "fa", "v"), Scan("first_from", "ff", "v")]
+    for hot in (None, ["HOT"]):
+        plan = ordered_scan_nullable(df, ["k"], ["t", "id"], scans, "t", hot=hot)._jdf.queryExecution().toString()
+        assert "unboundedpreceding$" in plan and "unboundedfollowing$" not in plan
