@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from ..functions.text import compact_plate, lower_key_or_empty
 from ..operators.assets import assets_by_compact_plate
 from ..operators.attributes import fill_attributes
-from ..session import ensure_checkpoint_dir, scratch_path
+from ..operators.sequence import hot_keys
+from ..session import cut_lineage, ensure_checkpoint_dir, scratch_path
 from ..sources.tables import SCHEMAS, read_table, table_path
-from .snapshots import read_latest, stream_path, write_version
+from .snapshots import latest_version, read_latest, stream_path, write_version
 
 RAW_SCHEMA = SCHEMAS["part_usage"]
 USAGE_COLUMNS = [f.split(" ")[0] for f in SCHEMAS["part_usage"].split(", ")]
@@ -40,23 +41,29 @@ def start_usage_stream(spark: SparkSession, source: str, assets: DataFrame, out_
         "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     assets_dim = assets_by_compact_plate(assets)
 
+    def fill(rows: DataFrame) -> DataFrame:
+        hot = hot_keys(rows, compact_plate("vehicle_plate"))
+        return fill_attributes(rows, assets_dim, same_day_date_missing=False, hot=hot).select(*USAGE_COLUMNS)
+
     def ingest(batch: DataFrame, batch_id: int) -> None:
         stored = read_latest(spark, raw_root, RAW_SCHEMA, below=batch_id)
         keyed = stored.withColumns({"_ok": lower_key_or_empty("order_number"), "_sk": lower_key_or_empty("sku")})
-        new = _first_rows(batch).join(keyed.select("_ok", "_sk"), ["_ok", "_sk"], "left_anti").drop("_ok", "_sk")
-        raw = stored.unionByName(new.select(*USAGE_COLUMNS))
-        write_version(raw, raw_root, batch_id)
+        new = _first_rows(batch).join(keyed.select("_ok", "_sk"), ["_ok", "_sk"], "left_anti").select(*USAGE_COLUMNS)
+        if latest_version(spark, raw_root, below=batch_id) is None:
+            write_version(new, raw_root, batch_id)
+            write_version(fill(read_latest(spark, raw_root, RAW_SCHEMA)), filled_root, batch_id)
+            return
+        new = cut_lineage(new)  # read again for the vehicles it touches
+        write_version(stored.unionByName(new), raw_root, batch_id)
         raw = read_latest(spark, raw_root, RAW_SCHEMA)
         touched = new.select(compact_plate("vehicle_plate").alias("_pk")).distinct()
         raw_k = raw.withColumn("_pk", compact_plate("vehicle_plate"))
         refill_src = raw_k.join(touched, "_pk", "left_semi").drop("_pk")
-        new_no_plate = new.filter(compact_plate("vehicle_plate").isNull() | (compact_plate("vehicle_plate") == ""))
-        refill_src = refill_src.unionByName(new_no_plate.select(*USAGE_COLUMNS))
-        refilled = fill_attributes(refill_src, assets_dim, same_day_date_missing=False).select(*USAGE_COLUMNS)
+        refill_src = refill_src.unionByName(new.filter(compact_plate("vehicle_plate").isNull()))
         previous = read_latest(spark, filled_root, RAW_SCHEMA, below=batch_id)
         prev_k = previous.withColumn("_pk", compact_plate("vehicle_plate"))
         kept = prev_k.join(touched, "_pk", "left_anti").drop("_pk")
-        write_version(kept.unionByName(refilled), filled_root, batch_id)
+        write_version(kept.unionByName(fill(refill_src)), filled_root, batch_id)
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(ingest)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

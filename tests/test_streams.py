@@ -6,9 +6,11 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from fleetlog.plans.tracking import tracking_state_upsert
-from fleetlog.sources.tables import read_table
+from fleetlog.plans.usage_upload import part_usage_upload
+from fleetlog.sources.tables import read_table, table_path
 from fleetlog.streaming.snapshots import read_latest
 from fleetlog.streaming.tracking_stream import STATE_SCHEMA, start_tracking_stream
+from fleetlog.streaming.usage_stream import RAW_SCHEMA, start_usage_stream
 from tests.compare import spark_rows
 
 
@@ -24,3 +26,20 @@ def test_tracking_stream_restart_equals_batch(spark, small_dir, scratch):
     got = read_latest(spark, state, STATE_SCHEMA)
     expect = tracking_state_upsert(spark, small_dir).select(*got.columns)
     assert Counter(spark_rows(got)) == Counter(spark_rows(expect))
+
+
+def test_usage_stream_restart_keeps_lines_with_blank_plates_once(spark, small_dir, scratch):
+    # The blank plates are made up for the test.
+    usage = read_table(spark, small_dir, "part_usage").withColumn(
+        "vehicle_plate", F.when(F.col("created_at") >= "2025-06-01", F.lit(" ")).otherwise(F.col("vehicle_plate")))
+    tables, src = os.path.join(scratch, "tables"), os.path.join(scratch, "src")
+    usage.write.parquet(table_path(tables, "part_usage"))
+    assets = read_table(spark, small_dir, "fleet_assets")
+    assets.write.parquet(table_path(tables, "fleet_assets"))
+    early = F.col("uploaded_at") < "2025-08-01"
+    for i, part in enumerate((usage.filter(early), usage.filter(~early))):
+        part.write.parquet(os.path.join(src, f"part={i}"))
+        start_usage_stream(spark, src, assets, os.path.join(scratch, "out"), os.path.join(scratch, "ck")).awaitTermination()
+    got = read_latest(spark, os.path.join(scratch, "out", "filled"), RAW_SCHEMA).groupBy("order_number", "sku").count()
+    expect = part_usage_upload(spark, tables).groupBy("order_number", "sku").count()
+    assert Counter(spark_rows(got)) == Counter(spark_rows(expect))
