@@ -1,10 +1,12 @@
-"""Costly steps are computed once, however many later steps read them; all rows are made up for the tests."""
+"""Costly steps are computed once, however many later steps read them; rows written here are made up for the tests."""
 
 from pyspark.sql import functions as F
 
 from fleetlog.functions.text import computed_once
 from fleetlog.operators.part_matching import map_part_by_regex
 from fleetlog.operators.sequence import Scan, plain_scan
+from fleetlog.plans.usage_upload import part_usage_upload
+from fleetlog.plans.work_orders import Visits
 
 
 def test_rules_that_share_a_pattern_look_for_it_once(spark):
@@ -24,3 +26,12 @@ def test_later_values_are_found_in_a_plain_scan(spark):
 
 def test_computed_once(spark):
     assert spark.range(2).select(computed_once(F.col("id") + 1, lambda x: x * x)).collect() == [(1,), (4,)]
+
+
+def test_form_times_are_parsed_once(spark, small_dir):
+    plan = Visits(spark, small_dir).parsed_times._jdf.queryExecution().toString()
+    assert "service_forms" not in plan and "submitted_at#" not in plan
+
+
+def test_upload_splits_only_vehicles_too_large_for_a_task(spark, small_dir):
+    assert "_seq_c" not in part_usage_upload(spark, small_dir)._jdf.queryExecution().toString()
