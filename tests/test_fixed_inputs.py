@@ -3,10 +3,12 @@
 import datetime as dt
 import json
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlog.operators import sequence
 from fleetlog.plans import complaints, exports, part_log_runs, service_items, work_orders
 from fleetlog.sources.snapshots import current_snapshot
 from fleetlog.sources.tables import SCHEMAS
@@ -144,6 +146,17 @@ def test_part_lines(spark, fleet, orders):
     assert len(run) == 5 and {r.item_text for r in run if r.ignore_reason} == {"chain", "flux capacitor"}
 
 
+def test_part_lines_stay_with_their_vehicle(spark, fleet, capsys, monkeypatch):
+    run = service_items.ItemRun(spark, fleet)
+    merged = run.merged()
+    merged.explain("formatted")
+    exchanges = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("order_id" in columns for columns in exchanges) == 1
+    # Vehicles with too many lines for one task give the same lines.
+    monkeypatch.setattr(sequence, "HOT_ROWS", 1)
+    assert sorted(map(str, run.merged().collect())) == sorted(map(str, merged.collect()))
+
+
 def test_part_log_of_both_sources(spark, fleet):
     units = part_log_runs.part_log_rebuild(spark, fleet).filter("sku = 'OIL-1'").collect()
     found = sorted((r.pergantian_ke_total, r.source_system, r.created_at.day, r.unit_index, r.warranty_coverage) for r in units)
