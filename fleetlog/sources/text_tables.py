@@ -48,10 +48,12 @@ def survey(spark: SparkSession, folder: str) -> list[TextFile]:
         "value", F.col("_metadata.file_path").alias("path"),
         F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")).alias("place"))
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    # The sets keep this in a hash table with an entry per file; without them Spark would sort all lines by file.
     files = lines.groupBy("path").agg(
         F.min_by(F.when(F.is_valid_utf8("value"), F.col("value")), "place").alias("first"),
-        F.max(~F.is_valid_utf8("value")).alias("broken"),
-        F.max(quotes % 2 == 1).alias("spans_lines"))  # an odd number of quotes leaves a cell open
+        F.collect_set(F.is_valid_utf8("value")).alias("valid"),
+        F.collect_set(quotes % 2 == 1).alias("open"))  # an odd number of quotes leaves a cell open
+    files = files.select("path", "first", F.array_contains("valid", False).alias("broken"), F.array_contains("open", True).alias("spans_lines"))
     found = []
     for row in files.orderBy("path").collect():
         header = _header(row["first"])
