@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from fleetlog.functions.text import computed_once
 from fleetlog.operators.part_matching import map_part_by_regex
 from fleetlog.operators.sequence import Scan, plain_scan
+from fleetlog.plans.service_items import ignored_part_lines
 from fleetlog.plans.usage_upload import part_usage_upload
 from fleetlog.plans.work_orders import Visits
 
@@ -33,5 +34,11 @@ def test_form_times_are_parsed_once(spark, small_dir):
     assert "service_forms" not in plan and "submitted_at#" not in plan
 
 
+def test_ignored_parts_are_matched_once_as_lists(spark, small_dir):
+    plan = ignored_part_lines(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("ArrowEvalPython [best_of_lists") > 0
+    assert plan.split("Final Plan")[-1].count("ArrowEvalPython") == 1
+
+
 def test_upload_splits_only_vehicles_too_large_for_a_task(spark, small_dir):
     assert "_seq_c" not in part_usage_upload(spark, small_dir)._jdf.queryExecution().toString()
