@@ -4,7 +4,9 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from fleetlog.operators import usage
 from fleetlog.plans.part_log import part_unit_log
 from fleetlog.sources.tables import SCHEMAS, table_path
 
@@ -27,3 +29,10 @@ def whole_line_exchanges(plan: str) -> int:
 def test_unit_log_deals_lines_once(spark, data_dir, capsys):
     part_unit_log(spark, data_dir).explain("formatted")
     assert whole_line_exchanges(capsys.readouterr().out) == 1
+
+
+def test_many_lines_are_not_joined_into_large_tasks(spark, monkeypatch):
+    monkeypatch.setattr(usage, "TASK_LINES", 2)
+    lines = spark.range(50).select(F.col("id").cast("string").alias(usage.HOME))
+    assert usage.deal(lines, 50).rdd.getNumPartitions() == 25
+    assert usage.deal(lines, 3).rdd.getNumPartitions() < 8
